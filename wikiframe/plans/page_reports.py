@@ -46,12 +46,28 @@ def namespace_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pages.select("wiki_db", "page_id", "ns", namespace_label(F.col("ns")).alias("label"))
 
 
+NAMESPACE_LABEL_SQL = """
+SELECT DISTINCT wiki_db, page_id, ns,
+  CASE ns WHEN 0 THEN 'Article' WHEN 2 THEN 'User' WHEN 4 THEN 'Project' WHEN 6 THEN 'File'
+          WHEN 10 THEN 'Template' WHEN 12 THEN 'Help' WHEN 14 THEN 'Category'
+          WHEN 100 THEN 'Portal' WHEN 108 THEN 'Book' WHEN 118 THEN 'Draft'
+          WHEN 828 THEN 'Module' WHEN 2300 THEN 'Gadget' WHEN 2302 THEN 'Gadget'
+          ELSE 'Unknown' END AS label
+FROM wiki_pages
+"""
+
+
 def wiki_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """wiki_db, page_id, title, wiki_title (each U+0020 replaced by '_')."""
     pages = distinct_pages(read_table(spark, tables_dir, "wiki_pages"))
     return pages.select("wiki_db", "page_id", "title", wiki_title(F.col("title")).alias("wiki_title"))
 
 
+WIKI_TITLE_SQL = """
+SELECT DISTINCT wiki_db, page_id, title, replace(title, ' ', '_') AS wiki_title FROM wiki_pages
+"""
+
+
 def paragraphs_of(parsed: DataFrame) -> DataFrame:
     return parsed.select(
         "wiki_db", "page_id", F.posexplode("paragraphs").alias("para_idx", "paragraph")

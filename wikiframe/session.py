@@ -1,13 +1,14 @@
-"""Session helpers: recommended settings and the shared work folder."""
+"""Session helpers: recommended settings, the shared work folder, lineage cuts."""
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are written for: adaptive execution coalesces small
-# shuffle partitions and splits skewed ones at run time.
+# shuffle partitions and splits skewed join partitions at run time.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -16,14 +17,32 @@ RECOMMENDED_CONF = {
 }
 
 
-def work_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder path under the cluster's shared checkpoint folder.
+def checkpoint_dir(spark: SparkSession) -> str:
+    """The folder named by spark.checkpoint.dir, shared by all executors.
 
-    The folder named by ``spark.checkpoint.dir`` is the one every executor can
-    reach; jobs that need a written intermediate table or a state folder put it
-    there. Raises if the session names no such folder.
+    When the session names none and runs in local mode, a fresh folder is
+    created and registered; on a cluster the setting is required.
     """
-    base = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    conf = spark.conf.get("spark.checkpoint.dir", None)
+    if not conf:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
+        conf = tempfile.mkdtemp(prefix="wikiframe-checkpoints-")
+    sc.setCheckpointDir(conf)
+    return sc.getCheckpointDir() or conf
+
+
+def work_dir(spark: SparkSession, name: str) -> str:
+    """A fresh, not yet existing folder path under the shared checkpoint folder."""
+    base = checkpoint_dir(spark)
     return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialise `df` in the reliable checkpoint folder (survives lost executors)."""
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
