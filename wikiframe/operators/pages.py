@@ -48,13 +48,11 @@ def wiki_langs(site_wikis: DataFrame) -> DataFrame:
 def current_pages(wiki_pages: DataFrame, revisions: DataFrame, site_wikis: DataFrame) -> DataFrame:
     """Distinct pages with their language and current wikitext ('' when none).
 
-    Columns: wiki_db, page_id, ns, title, redirect_title, lang, text.
+    Columns: wiki_db, page_id, ns, title, redirect_title, lang, rev_id, text.
     The wiki table is broadcast: it has one row per wiki.
     """
     pages = distinct_pages(wiki_pages).select("wiki_db", "page_id", "ns", "title", "redirect_title")
-    texts = latest_text(revisions.select("wiki_db", "page_id", "rev_id", "text")).select(
-        *PAGE_KEY, "text"
-    )
+    texts = latest_text(revisions.select("wiki_db", "page_id", "rev_id", "text"))
     return (
         pages.join(texts, PAGE_KEY, "left")
         .join(F.broadcast(wiki_langs(site_wikis)), "wiki_db", "left")
@@ -65,6 +63,7 @@ def current_pages(wiki_pages: DataFrame, revisions: DataFrame, site_wikis: DataF
             "title",
             "redirect_title",
             "lang",
+            "rev_id",
             F.coalesce("text", F.lit("")).alias("text"),
         )
     )

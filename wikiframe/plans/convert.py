@@ -89,15 +89,20 @@ def articles_from_records(
     lang: str = "en",
     types: Sequence[str] = (),
     on_error: str = "fail",
+    with_rev_id: bool = False,
 ) -> DataFrame:
-    """Article rows (schema ARTICLE) from page records with an `xml` column."""
+    """Article rows (schema ARTICLE) from page records with an `xml` column.
+
+    With `with_rev_id`, each row also carries the page's highest revision id.
+    """
     fields = page_fields(records)
     if on_error == "fail":
         fields = fail_on_rejected(fields)
     else:
         fields = fields.where(F.col("reason").isNull())
-    fields = filter_types(fields.select("title", "ns", "text"), types)
-    return to_articles(fields, lang).select(*ARTICLE_COLUMNS)
+    extra = ["rev_id"] if with_rev_id else []
+    fields = filter_types(fields.select("title", "ns", "text", *extra), types)
+    return to_articles(fields, lang).select(*ARTICLE_COLUMNS, *extra)
 
 
 def rejected_records(records: DataFrame) -> DataFrame:
