@@ -22,7 +22,7 @@ from ..operators.classify import with_page_type
 from ..operators.extract import article_categories, parse_wikitext
 from ..operators.pages import namespace_label
 from ..schema import ARTICLE, ARTICLE_COLUMNS
-from ..sources.dump import page_fields, scan_pages
+from ..sources.dump import page_fields, records_from_chunks, scan_pages
 
 FORMATS = ("parquet", "json")
 ON_ERROR = ("fail", "drop")
@@ -188,3 +188,49 @@ def convert_dump(
         )
     articles = articles_from_records(records, lang, types, on_error)
     write_articles(articles, output_path, output_format, storage_options)
+
+
+def convert_stream(
+    spark: SparkSession,
+    input_dir: str,
+    output_path: str,
+    checkpoint: str,
+    lang: str | Column = "en",
+    types: Sequence[str] = (),
+    files_per_trigger: int | None = None,
+    with_columns: dict | None = None,
+    available_now: bool = True,
+):
+    """Convert dump files as they arrive in `input_dir` (Structured Streaming).
+
+    Each new file is read once: the file source records in the checkpoint
+    which files are done, so a restart skips them, and the file sink commits
+    each micro-batch atomically, so no page is written twice. Unreadable
+    page records are skipped. `with_columns` adds columns computed from the
+    raw stream (for example a wiki name taken from the folder layout) before
+    `lang` is evaluated, so `lang` may be a per-row Column.
+    """
+    reader = spark.readStream.option("lineSep", "<page")
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    raw = reader.text(input_dir)
+    for name, col in (with_columns or {}).items():
+        raw = raw.withColumn(name, col)
+    records = records_from_chunks(raw)
+    fields = page_fields(records).where(F.col("reason").isNull())
+    if isinstance(lang, Column):
+        fields = fields.withColumn("lang", lang)
+    fields = filter_types(fields.select("title", "ns", "text", *(["lang"] if isinstance(lang, Column) else [])), types)
+    articles = to_articles(fields, F.col("lang") if isinstance(lang, Column) else lang).select(*ARTICLE_COLUMNS)
+    writer = (
+        articles.writeStream.format("parquet")
+        .partitionBy("type")
+        .option("checkpointLocation", checkpoint)
+        .outputMode("append")
+    )
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    query = writer.start(output_path)
+    if available_now:
+        query.awaitTermination()
+    return query
