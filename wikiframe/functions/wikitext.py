@@ -61,7 +61,14 @@ LINK_PATTERN = r"\[\[([^\[\]|]*)(?:\|([^\[\]]*))?\]\]"
 EXTERNAL_LINK = r"(?<!\[)\[((?:[Hh][Tt][Tt][Pp][Ss]?:)?//[^\s\[\]]+)(?:[ \t]+([^\]\n]*))?\]"
 HIGHLIGHT = r"'''''([^\n]+?)'''''|'''([^\n]+?)'''|''([^\n]+?)''"
 QUOTE_RUN = r"'{2,}"
-HTML_TAG = r"</?[A-Za-z][A-Za-z0-9]*(?:\s[^<>]*)?/?>"
+# HTML and extension tags that wikitext allows; other "<name>" text is shown as it is.
+HTML_TAG_NAMES = (
+    "abbr b bdi bdo big blockquote br caption center chem cite code data dd del dfn div dl dt em font "
+    "gallery h1 h2 h3 h4 h5 h6 hr i includeonly ins kbd li mark math noinclude nowiki ol onlyinclude p "
+    "poem pre q rb ref references rp rt rtc ruby s samp section small span strike strong sub sup "
+    "syntaxhighlight table td templatedata th time tr tt u ul var wbr"
+).split()
+HTML_TAG = r"(?i)</?(?:" + "|".join(HTML_TAG_NAMES) + r")(?:\s[^<>]*)?/?>"
 HEADING_LINE = r"(?m)^[ \t]*=+[^\n]*=[ \t]*$"
 LIST_MARKERS = r"^[*#:;]+"
 # Paragraph boundary marker used while splitting; never present in decoded text.

@@ -262,7 +262,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
         return df.unionByName(df.select("wiki_db", F.col("v").alias("u"), F.col("u").alias("v")))
 
     def fingerprint(df):
-        return df.agg(F.count(F.lit(1)), F.sum(F.xxhash64("wiki_db", "u", "v"))).first()
+        return df.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("wiki_db", "u", "v"))).first()
 
     prev = fingerprint(cur)
     for i in range(max_rounds):
