@@ -66,15 +66,22 @@ def redirect_chains(redirects: DataFrame, keys: DataFrame, max_rounds: int | Non
         .otherwise(F.lit("open"))
         .alias("end"),
     )
-    if max_rounds is None:
-        largest = red.groupBy("wiki_db").count().agg(F.max("count")).first()[0] or 0
-        max_rounds = int(math.ceil(math.log2(largest + 1))) + 1
     use_checkpoint = True
     try:
         checkpoint_dir(spark)
     except RuntimeError:
         use_checkpoint = False
-    for i in range(max_rounds):
+
+    def settle(df):
+        return df.checkpoint(eager=True) if use_checkpoint else df.cache()
+
+    state = settle(state)
+    if max_rounds is None:
+        # A chain that ends has fewer links than the wiki has redirects pointing at
+        # redirects (all still open now), so log2 of that count rounds suffice.
+        open_now = state.where(F.col("end") == "open").groupBy("wiki_db").count().agg(F.max("count")).first()[0]
+        max_rounds = int(math.ceil(math.log2((open_now or 0) + 1))) + 1 if open_now else 0
+    for _ in range(max_rounds):
         nxt = state.select(
             "wiki_db",
             F.col("page_id").alias("dst"),
@@ -89,9 +96,7 @@ def redirect_chains(redirects: DataFrame, keys: DataFrame, max_rounds: int | Non
             (F.col("len") + F.col("len2")).alias("len"),
             F.col("end2").alias("end"),
         )
-        state = state.where(F.col("end") != "open").unionByName(advanced)
-        if use_checkpoint and i % 3 == 2:
-            state = state.checkpoint(eager=True)
+        state = settle(state.where(F.col("end") != "open").unionByName(advanced))
         if state.where(F.col("end") == "open").limit(1).count() == 0:
             break
     return state.select(

@@ -190,6 +190,21 @@ def convert_dump(
     write_articles(articles, output_path, output_format, storage_options)
 
 
+def convert_many(spark: SparkSession, jobs: Sequence[dict], max_parallel: int = 4) -> None:
+    """Run several independent conversions (for example one per wiki) concurrently.
+
+    Each job is a dict of convert_dump keyword arguments. The jobs are
+    submitted from driver threads, so Spark schedules their tasks side by
+    side; no data passes through the driver.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=max(1, max_parallel)) as pool:
+        futures = [pool.submit(convert_dump, spark, **job) for job in jobs]
+        for f in futures:
+            f.result()
+
+
 def convert_stream(
     spark: SparkSession,
     input_dir: str,
