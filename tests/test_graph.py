@@ -113,3 +113,24 @@ def test_identity_reverts_brute_force(spark):
                     exp[rid] = (revs[k][0], i - k - 1)
                     break
     assert got == exp
+
+
+def test_bucketed_scan_matches_whole_group_window(spark):
+    from pyspark.sql import Window
+
+    from wikiframe.operators.sequences import scan
+
+    rnd = random.Random(2)
+    rows = [("w", rnd.randrange(3), i, rnd.choice(["a", "b", None]), rnd.randrange(5)) for i in range(400)]
+    df = spark.createDataFrame(rows, "wiki_db string, page_id long, rev_id long, sha1 string, x int")
+    w = Window.partitionBy("wiki_db", "page_id").orderBy("rev_id")
+    exp = df.select(
+        "rev_id",
+        F.row_number().over(w).alias("pos"),
+        F.lag("sha1").over(w).alias("prev_sha1"),
+        F.sum("x").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("cum_x"),
+    )
+    for width in (1, 7, 1000):
+        got = scan(df, ["wiki_db", "page_id"], ["rev_id"], F.floor(F.col("rev_id") / width),
+                   lag_cols=["sha1"], sum_cols=["x"]).select("rev_id", "pos", "prev_sha1", "cum_x")
+        assert sorted(map(tuple, got.collect())) == sorted(map(tuple, exp.collect()))

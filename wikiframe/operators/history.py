@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .pages import PAGE_KEY, distinct_revisions
+from .sequences import scan
 
 
 def utc_date(ts: Column) -> Column:
@@ -136,24 +137,33 @@ def monthly_edit_activity(revisions: DataFrame) -> DataFrame:
 
 
 SESSION_GAP_SECONDS = 3600
+# Scan bucket widths: one day of a user's edits; a range of 65,536 revision ids
+# of a page; 4,096 runs of one checksum on a page.
+DAY_SECONDS = 86_400
+REV_ID_BUCKET = 1 << 16
+RUN_BUCKET = 1 << 12
 
 
 def editor_sessions(revisions: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
-    """Sessions of each registered editor: a gap above `gap_seconds` starts a new one."""
+    """Sessions of each registered editor: a gap above `gap_seconds` starts a new one.
+
+    The ordered scan is cut into one-day buckets per user, so an account with
+    a huge edit count (a bot) is spread over many tasks.
+    """
     edits = (
         distinct_revisions(revisions)
         .where(F.col("contributor.user_id").isNotNull())
         .select("wiki_db", F.col("contributor.user_id").alias("user_id"), "rev_ts", "rev_id")
     )
-    w = Window.partitionBy("wiki_db", "user_id").orderBy("rev_ts", "rev_id")
-    gap = F.unix_micros("rev_ts") - F.unix_micros(F.lag("rev_ts").over(w))
-    flagged = edits.withColumn(
+    keys, order = ["wiki_db", "user_id"], ["rev_ts", "rev_id"]
+    day = F.floor(F.unix_micros("rev_ts") / F.lit(DAY_SECONDS * 1_000_000))
+    s1 = scan(edits, keys, order, day, lag_cols=["rev_ts"])
+    gap = F.unix_micros("rev_ts") - F.unix_micros("prev_rev_ts")
+    flagged = s1.withColumn(
         "new_session", F.when(gap.isNull() | (gap > gap_seconds * 1_000_000), 1).otherwise(0)
-    )
-    numbered = flagged.withColumn(
-        "session", F.sum("new_session").over(w.rowsBetween(Window.unboundedPreceding, 0))
-    )
-    return numbered.groupBy("wiki_db", "user_id", "session").agg(
+    ).drop("pos", "prev_rev_ts")
+    numbered = scan(flagged, keys, order, day, sum_cols=["new_session"], prefix="s_")
+    return numbered.groupBy("wiki_db", "user_id", F.col("s_cum_new_session").alias("session")).agg(
         F.min("rev_ts").alias("session_start"),
         F.max("rev_ts").alias("session_end"),
         F.count(F.lit(1)).alias("edits"),
@@ -166,34 +176,32 @@ def identity_reverts(revisions: DataFrame) -> DataFrame:
     The history of a page is cut into runs of consecutive equal checksums (a
     NULL checksum is a run of its own). A revision with checksum s reverts to
     the last revision of the latest earlier run with checksum s; the
-    revisions strictly between the two are undone.
+    revisions strictly between the two are undone. The ordered scans are cut
+    into revision-id ranges per page (and run ranges per checksum), so a page
+    with a huge history is spread over many tasks.
     """
     revs = distinct_revisions(revisions).select("wiki_db", "page_id", "rev_id", "sha1")
-    w = Window.partitionBy(*PAGE_KEY).orderBy("rev_id")
-    prev = F.lag("sha1").over(w)
+    rev_bucket = F.floor(F.col("rev_id") / F.lit(REV_ID_BUCKET))
+    s1 = scan(revs, PAGE_KEY, ["rev_id"], rev_bucket, lag_cols=["sha1"])
     new_run = F.when(
-        F.col("sha1").isNull() | prev.isNull() | (prev != F.col("sha1")), 1
+        F.col("sha1").isNull() | F.col("prev_sha1").isNull() | (F.col("prev_sha1") != F.col("sha1")), 1
     ).otherwise(0)
-    ordered = revs.select(
-        "*", F.row_number().over(w).alias("pos"), new_run.alias("new_run")
-    ).withColumn("run", F.sum("new_run").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    s2 = scan(s1.withColumn("new_run", new_run), PAGE_KEY, ["rev_id"], rev_bucket, sum_cols=["new_run"], prefix="r_")
+    ordered = s2.select(*PAGE_KEY, "rev_id", "sha1", "pos", F.col("r_cum_new_run").alias("run"))
     runs = (
         ordered.where(F.col("sha1").isNotNull())
         .groupBy(*PAGE_KEY, "run", "sha1")
         .agg(F.max("pos").alias("last_pos"), F.max("rev_id").alias("last_rev_id"))
     )
-    same = Window.partitionBy(*PAGE_KEY, "sha1").orderBy("run")
-    runs = runs.select(
-        *PAGE_KEY,
-        "run",
-        F.lag("last_rev_id").over(same).alias("reverted_to"),
-        F.lag("last_pos").over(same).alias("to_pos"),
-    ).where(F.col("reverted_to").isNotNull())
-    return ordered.join(runs, [*PAGE_KEY, "run"]).select(
+    same = scan(
+        runs, [*PAGE_KEY, "sha1"], ["run"], F.floor(F.col("run") / F.lit(RUN_BUCKET)),
+        lag_cols=["last_rev_id", "last_pos"], prefix="k_",
+    ).where(F.col("k_prev_last_rev_id").isNotNull())
+    return ordered.join(same.select(*PAGE_KEY, "run", "k_prev_last_rev_id", "k_prev_last_pos"), [*PAGE_KEY, "run"]).select(
         *PAGE_KEY,
         "rev_id",
-        "reverted_to",
-        (F.col("pos") - F.col("to_pos") - 1).cast("int").alias("reverted"),
+        F.col("k_prev_last_rev_id").alias("reverted_to"),
+        (F.col("pos") - F.col("k_prev_last_pos") - 1).cast("int").alias("reverted"),
     )
 
 
