@@ -58,7 +58,7 @@ INNERMOST_TEMPLATE = r"\{\{[^{}]*\}\}"
 INNERMOST_TABLE = r"\{\|[^{]*?\|\}"
 # [[target]] or [[target|anchor]]; the anchor may hold further '|'.
 LINK_PATTERN = r"\[\[([^\[\]|]*)(?:\|([^\[\]]*))?\]\]"
-EXTERNAL_LINK = r"(?<!\[)\[((?:[Hh][Tt][Tt][Pp][Ss]?:)?//[^\s\[\]]+)(?:[ \t]+([^\]\n]*))?\]"
+EXTERNAL_LINK = r"(?<!\[)\[((?:https?:)?//[^\s\[\]]+)(?:[ \t]+([^\]\n]*))?\]"
 HIGHLIGHT = r"'''''([^\n]+?)'''''|'''([^\n]+?)'''|''([^\n]+?)''"
 QUOTE_RUN = r"'{2,}"
 # HTML and extension tags that wikitext allows; other "<name>" text is shown as it is.
@@ -218,7 +218,7 @@ CATEGORY_RECORD = T.StructType(
 def categories(text: Column, lang) -> Column:
     """array<struct<anchor, id, sort_key>> of the category links, in text order.
 
-    anchor: the name trimmed; id: prefix as written, ':' and the name, cleaned
+    anchor: the name as written, trimmed; id: prefix as written, ':' and the name, cleaned
     like a link id; sort_key: the text after '|', trimmed, NULL if none.
     Links with an empty name give no record.
     """
@@ -238,9 +238,9 @@ def categories(text: Column, lang) -> Column:
 
     def record(r: Column) -> Column:
         return F.struct(
-            java_trim(plain(r["name"])).alias("anchor"),
+            java_trim(unmask(r["name"])).alias("anchor"),
             clean_link_id(unmask(F.concat(r["prefix"], F.lit(":"), r["name"]))).alias("id"),
-            java_trim(plain(r["key"])).alias("sort_key"),
+            java_trim(unmask(r["key"])).alias("sort_key"),
         )
 
     raw = F.zip_with(F.arrays_zip(matches.alias("m"), prefixes.alias("p")), names, raw_record)

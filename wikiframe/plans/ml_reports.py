@@ -7,15 +7,23 @@ Spark ML pipelines trained on the executors.
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import HashingTF, IDF, IndexToString, Normalizer, StringIndexer, VectorAssembler
+from pyspark.ml.feature import (
+    IDF,
+    HashingTF,
+    IndexToString,
+    Normalizer,
+    StandardScaler,
+    StringIndexer,
+    VectorAssembler,
+)
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators.assessments import assessment_labels
-from ..operators.history import latest_revisions
-from ..operators.pages import PAGE_KEY
+from ..operators.history import editor_key
+from ..operators.pages import PAGE_KEY, distinct_revisions
 from ..session import cut_lineage, work_dir
 from ..sources.tables import read_table
 from .category_reports import _members
@@ -26,7 +34,7 @@ HOLDOUT_MODULUS = 5
 
 QUALITY_FEATURES = [
     "text_bytes", "paragraphs", "words", "links", "categories", "external", "highlights",
-    "revisions", "in_links",
+    "revisions", "in_links", "editors", "minor_edits", "anon_edits", "history_days",
 ]
 
 
@@ -44,8 +52,13 @@ def article_features(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.size("externalLinks").cast("double").alias("external"),
         F.size("highlights").cast("double").alias("highlights"),
     )
-    revs = latest_revisions(read_table(spark, tables_dir, "page_revisions")).select(
-        *PAGE_KEY, F.col("revisions").cast("double")
+    revisions = distinct_revisions(read_table(spark, tables_dir, "page_revisions"))
+    revs = revisions.groupBy(*PAGE_KEY).agg(
+        F.count(F.lit(1)).cast("double").alias("revisions"),
+        F.count_distinct(editor_key(F.col("contributor"))).cast("double").alias("editors"),
+        F.count(F.when(F.col("minor"), 1)).cast("double").alias("minor_edits"),
+        F.count("contributor.ip").cast("double").alias("anon_edits"),
+        ((F.unix_micros(F.max("rev_ts")) - F.unix_micros(F.min("rev_ts"))) / 8.64e10).alias("history_days"),
     )
     edges = g.edges().where(F.col("src_page_id") != F.col("dst_page_id"))
     inbound = edges.groupBy("wiki_db", F.col("dst_page_id").alias("page_id")).agg(
@@ -54,17 +67,26 @@ def article_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return (
         base.join(revs, PAGE_KEY, "left")
         .join(inbound, PAGE_KEY, "left")
-        .fillna(0.0, subset=["revisions", "in_links"])
+        .fillna(0.0, subset=["revisions", "in_links", "editors", "minor_edits", "anon_edits", "history_days"])
     )
 
 
+def with_log_features(df: DataFrame) -> DataFrame:
+    """log(1 + x) of every quality feature: sizes and counts are heavy-tailed."""
+    return df.select("*", *[F.log1p(c).alias(f"log_{c}") for c in QUALITY_FEATURES])
+
+
 def fit_quality_model(train: DataFrame) -> PipelineModel:
-    """Fit features -> quality class; the returned model maps features to `predicted`."""
+    """Fit features -> quality class; the returned model maps features to `predicted`.
+
+    Multinomial logistic regression on standardised log features.
+    """
     indexer = StringIndexer(inputCol="quality", outputCol="label").fit(train)
     learner = Pipeline(
         stages=[
-            VectorAssembler(inputCols=QUALITY_FEATURES, outputCol="features"),
-            RandomForestClassifier(numTrees=60, maxDepth=8, seed=7, featuresCol="features", labelCol="label"),
+            VectorAssembler(inputCols=[f"log_{c}" for c in QUALITY_FEATURES], outputCol="raw"),
+            StandardScaler(inputCol="raw", outputCol="features"),
+            LogisticRegression(maxIter=300, regParam=0.05, featuresCol="features", labelCol="label"),
         ]
     ).fit(indexer.transform(train))
     to_name = IndexToString(inputCol="prediction", outputCol="predicted", labels=indexer.labels)
@@ -79,7 +101,7 @@ def quality_model(spark: SparkSession, tables_dir: str, model_path: str | None =
     fitted pipeline is saved to `model_path` (a fresh folder under the
     checkpoint folder by default) for later scoring.
     """
-    feats = cut_lineage(article_features(spark, tables_dir))
+    feats = cut_lineage(with_log_features(article_features(spark, tables_dir)))
     labels = assessment_labels(read_table(spark, tables_dir, "page_assessments")).select(*PAGE_KEY, "quality")
     train = (
         feats.join(labels, PAGE_KEY)
