@@ -49,23 +49,28 @@ def current_pages(wiki_pages: DataFrame, revisions: DataFrame, site_wikis: DataF
     """Distinct pages with their language and current wikitext ('' when none).
 
     Columns: wiki_db, page_id, ns, title, redirect_title, lang, rev_id, text.
-    The wiki table is broadcast: it has one row per wiki.
+    The page list joins the per-page texts as an inner join, so the text side
+    (the large one) keeps its partitioning and drives the parallelism of
+    everything computed from the text; pages without any revision are added
+    with an empty text. The wiki table is broadcast: it has one row per wiki.
     """
     pages = distinct_pages(wiki_pages).select("wiki_db", "page_id", "ns", "title", "redirect_title")
     texts = latest_text(revisions.select("wiki_db", "page_id", "rev_id", "text"))
-    return (
-        pages.join(texts, PAGE_KEY, "left")
-        .join(F.broadcast(wiki_langs(site_wikis)), "wiki_db", "left")
-        .select(
-            "wiki_db",
-            "page_id",
-            "ns",
-            "title",
-            "redirect_title",
-            "lang",
-            "rev_id",
-            F.coalesce("text", F.lit("")).alias("text"),
-        )
+    with_text = texts.join(pages, PAGE_KEY)
+    without = pages.join(texts.select(*PAGE_KEY), PAGE_KEY, "left_anti").select(
+        "*", F.lit(None).cast("long").alias("rev_id"), F.lit(None).cast("string").alias("text")
+    )
+    cols = ["wiki_db", "page_id", "ns", "title", "redirect_title", "rev_id", "text"]
+    both = with_text.select(*cols).unionByName(without.select(*cols))
+    return both.join(F.broadcast(wiki_langs(site_wikis)), "wiki_db", "left").select(
+        "wiki_db",
+        "page_id",
+        "ns",
+        "title",
+        "redirect_title",
+        "lang",
+        "rev_id",
+        F.coalesce("text", F.lit("")).alias("text"),
     )
 
 
