@@ -24,7 +24,7 @@ class LinkGraph:
     pages: DataFrame  # wiki_db, page_id, ns, title, type, redirect, links, ...
     keys: DataFrame  # wiki_db, key, page_id
     chains: DataFrame  # wiki_db, page_id, final_page_id, hops, status
-    links: DataFrame  # wiki_db, page_id, type, para_idx, link_idx, anchor, id, start, end
+    links: DataFrame | None  # wiki_db, page_id, type, para_idx, link_idx, anchor, id, start, end
 
     def articles(self) -> DataFrame:
         return self.pages.where(F.col("type") == "Article")
@@ -38,15 +38,18 @@ class LinkGraph:
         return G.link_edges(self.article_links(), self.keys, self.chains)
 
 
-def load_graph(spark: SparkSession, tables_dir: str, *extra: str) -> LinkGraph:
-    cols = ["ns", "title", "type", "redirect", "links", *extra]
+def load_graph(spark: SparkSession, tables_dir: str, *extra: str, with_links: bool = True) -> LinkGraph:
+    """Parsed pages, title keys, resolved redirect chains and (unless
+    `with_links` is False) the paragraph links; redirect-only reports skip the
+    link extraction, about a quarter of the parse."""
+    cols = ["ns", "title", "type", "redirect", *(["links"] if with_links else []), *extra]
     pages = cut_lineage(parsed_pages(spark, tables_dir, *dict.fromkeys(cols)))
     keys = G.title_keys(pages)
     redirects = pages.where(F.col("redirect").isNotNull()).select(
         *PAGE_KEY, F.col("redirect").alias("target")
     )
     chains = cut_lineage(G.redirect_chains(redirects, keys))
-    links = links_of(pages, "type")
+    links = links_of(pages, "type") if with_links else None
     return LinkGraph(pages=pages, keys=keys, chains=chains, links=links)
 
 
@@ -59,12 +62,12 @@ def _titles(graph: LinkGraph) -> DataFrame:
 
 def redirect_chains(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every redirect followed to its final page: ok, broken or loop."""
-    return load_graph(spark, tables_dir).chains
+    return load_graph(spark, tables_dir, with_links=False).chains
 
 
 def double_redirects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Redirects whose target is itself a redirect (self-redirects included)."""
-    g = load_graph(spark, tables_dir)
+    g = load_graph(spark, tables_dir, with_links=False)
     red = g.pages.where(F.col("redirect").isNotNull()).select(*PAGE_KEY, F.col("redirect").alias("target"))
     via = G.resolve(red, g.keys, "target", "via_page_id")
     via_red = red.select("wiki_db", F.col("page_id").alias("via_page_id"), F.col("target").alias("via_target"))
@@ -77,7 +80,7 @@ def double_redirects(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def broken_redirects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Redirects whose own target names no page of their wiki."""
-    g = load_graph(spark, tables_dir)
+    g = load_graph(spark, tables_dir, with_links=False)
     red = g.pages.where(F.col("redirect").isNotNull()).select(*PAGE_KEY, F.col("redirect").alias("target"))
     return G.resolve(red, g.keys, "target", "to").where(F.col("to").isNull()).select(*PAGE_KEY, "target")
 
