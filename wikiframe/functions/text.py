@@ -172,17 +172,15 @@ def bounded_phrases(p: str, max_words: int, out: set) -> None:
                     out.add(p[a:e])
 
 
-def _page_phrases(paragraphs, max_words: int) -> list[str]:
+def _paragraph_phrases(paragraph: str | None, max_words: int) -> list[str]:
     out: set = set()
-    if paragraphs is not None:
-        for para in paragraphs:
-            if para:
-                bounded_phrases(_normalize_phrase(para), max_words, out)
+    if paragraph:
+        bounded_phrases(_normalize_phrase(paragraph), max_words, out)
     return sorted(out)
 
 
 @F.pandas_udf(T.ArrayType(T.StringType()))
-def page_phrases(paragraphs: pd.Series, max_words: pd.Series) -> pd.Series:
-    """Distinct bounded phrases (see bounded_phrases) of a page's paragraphs,
-    each paragraph normalised like anchors; phrases never cross paragraphs."""
-    return pd.Series([_page_phrases(p, int(k)) for p, k in zip(paragraphs, max_words)])
+def paragraph_phrases(paragraphs: pd.Series, max_words: pd.Series) -> pd.Series:
+    """Distinct bounded phrases (see bounded_phrases) of one paragraph,
+    normalised like anchors first; memory per call is bounded by the paragraph."""
+    return pd.Series([_paragraph_phrases(p, int(k)) for p, k in zip(paragraphs, max_words)])
