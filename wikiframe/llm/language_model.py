@@ -54,6 +54,15 @@ def _edges(keys: np.ndarray, shards: int) -> np.ndarray:
     return np.append(np.searchsorted(keys, np.array([(s << 64) // shards for s in range(shards)], U)), len(keys))
 
 
+def _packed(counts: np.ndarray) -> bytes:
+    """Counts byte by byte, all lowest bytes first: the upper ones are mostly zero and shrink to nothing in a shuffle."""
+    return counts.astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _unpacked(value: pa.Scalar) -> np.ndarray:
+    return np.frombuffer(value.as_buffer(), np.uint8).reshape(8, -1).T.copy().view("<i8").ravel()
+
+
 class Automaton:
     """States and arcs for the n-grams of one block. keys: sorted; counts: theirs in the training texts."""
 
@@ -91,28 +100,28 @@ def score(docs: DataFrame, held_out: Column, text: str = "text", key: str = "doc
         reading = read(table["text"])
         keys, which = np.unique(np.concatenate([reading.words, reading.pairs]), return_inverse=True)
         learnt = np.repeat(~table["held_out"].to_numpy(), np.diff(reading.begin))
-        counts = np.bincount(which, np.tile(learnt, 2), len(keys)).astype(np.int32)
+        counts = np.bincount(which, np.tile(learnt, 2), len(keys))
         edges = _edges(keys, shards)
         parts = list(zip(edges[:-1], edges[1:]))
         return pa.table({
             "shard": pa.array(range(shards), pa.int64()), "block": pa.array([table["block"][0].as_py()] * shards, pa.int64()),
-            "keys": pa.array([keys[a:b].tobytes() for a, b in parts], pa.binary()), "counts": pa.array([counts[a:b].tobytes() for a, b in parts], pa.binary())})
+            "keys": pa.array([keys[a:b].tobytes() for a, b in parts], pa.binary()), "counts": pa.array([_packed(counts[a:b]) for a, b in parts], pa.binary())})
 
     def answer(table: pa.Table) -> pa.Table:
         each = [np.frombuffer(x.as_buffer(), U) for x in table["keys"]]
         keys, which = np.unique(np.concatenate(each), return_inverse=True)
-        totals = np.bincount(which, np.concatenate([np.frombuffer(x.as_buffer(), np.int32) for x in table["counts"]]), len(keys)).astype(np.int64)
+        totals = np.bincount(which, np.concatenate([_unpacked(x) for x in table["counts"]]), len(keys)).astype(np.int64)
         words = totals[(keys & U(1)) == 0]
         begin = np.cumsum([0, *map(len, each)])
         return pa.table({
-            "block": table["block"], "shard": table["shard"], "counts": pa.array([totals[which[a:b]].tobytes() for a, b in zip(begin[:-1], begin[1:])], pa.binary()),
+            "block": table["block"], "shard": table["shard"], "counts": pa.array([_packed(totals[which[a:b]]) for a, b in zip(begin[:-1], begin[1:])], pa.binary()),
             "tokens": pa.array([int(words.sum())] * len(each), pa.int64()), "kinds": pa.array([int((words > 0).sum())] * len(each), pa.int64())})
 
     def walk(table: pa.Table, answers: pa.Table) -> pa.Table:
         reading = read(table["text"])
         keys = np.unique(np.concatenate([reading.words, reading.pairs]))
         answers = answers.sort_by("shard")
-        counts = np.concatenate([np.frombuffer(x.as_buffer(), np.int64) for x in answers["counts"]])
+        counts = np.concatenate([_unpacked(x) for x in answers["counts"]])
         tokens, kinds = (sum(answers[c].to_pylist()) for c in ("tokens", "kinds"))
         count, base, chance = Automaton(keys, counts, tokens, kinds).walk(reading)
         known, base, chance = (np.add.reduceat(x, reading.begin[:-1]) for x in ((count > 0).astype(np.int64), base, chance))
