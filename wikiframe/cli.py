@@ -17,9 +17,9 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from .plans.convert import DEFAULT_SAMPLE, FORMATS, ON_ERROR, convert_dump
-from .session import RECOMMENDED_CONF
-from .sources.storage import configure_object_store
+from wikiframe.plans.convert import DEFAULT_SAMPLE, FORMATS, ON_ERROR, convert_dump
+from wikiframe.session import RECOMMENDED_CONF
+from wikiframe.sources.storage import S3A_MAX_CONNECTIONS, S3A_TIMEOUT_MS, configure_object_store
 
 
 def parser() -> argparse.ArgumentParser:
@@ -32,8 +32,8 @@ def parser() -> argparse.ArgumentParser:
     p.add_argument("--test", action="store_true", help=f"convert only the first {DEFAULT_SAMPLE} page records")
     p.add_argument("--onError", default="fail", choices=ON_ERROR)
     p.add_argument("--quarantinePath", default=None)
-    p.add_argument("--s3-timeout-ms", type=int, default=None)
-    p.add_argument("--s3-max-connections", type=int, default=None)
+    p.add_argument("--s3-timeout-ms", type=int, default=S3A_TIMEOUT_MS)
+    p.add_argument("--s3-max-connections", type=int, default=S3A_MAX_CONNECTIONS)
     return p
 
 
@@ -48,8 +48,7 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
         for k, v in RECOMMENDED_CONF.items():
             builder = builder.config(k, v)
         spark = builder.getOrCreate()
-    if args.s3_timeout_ms is not None or args.s3_max_connections is not None:
-        configure_object_store(spark, args.s3_timeout_ms, args.s3_max_connections)
+    configure_object_store(spark, args.s3_timeout_ms, args.s3_max_connections)
     convert_dump(
         spark,
         args.inputPath,

@@ -91,6 +91,31 @@ def parse_wikitext(df: DataFrame, text="text", lang="en", title="title") -> Data
     )
 
 
+def read_markup(df: DataFrame, text="text", lang="en") -> DataFrame:
+    """Add written_categories, written_external_links and written_highlights.
+
+    They hold what the page's author wrote, wherever it stands: categories also
+    inside references, templates and tables, external links also inside templates,
+    tables and captions, highlights also inside tables and captions. parse_wikitext
+    gives only those of the running text, as the article table holds them.
+    """
+    s0 = df.select(
+        "*",
+        W.normalize_nowiki_tags(
+            W.strip_comments(W.normalize_breaks(F.coalesce(_col(text), F.lit(""))))
+        ).alias("_wm0"),
+    )
+    s1 = s0.select(*df.columns, W.mask_nowiki(F.col("_wm0")).alias("_wm1"))
+    s2 = s1.select("*", W.strip_refs(F.col("_wm1")).alias("_wm2"))
+    s3 = s2.select("*", W.replace_external_links(W.strip_templates(F.col("_wm2"))).alias("_wm3"))
+    return s3.select(
+        *df.columns,
+        W.categories(F.col("_wm1"), lang).alias("written_categories"),
+        W.external_links(F.col("_wm2")).alias("written_external_links"),
+        W.highlights(F.col("_wm3")).alias("written_highlights"),
+    )
+
+
 def barrier(df: DataFrame) -> DataFrame:
     """Stop the optimizer from pushing later filters into the columns computed so far.
 

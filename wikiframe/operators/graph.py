@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import clean_title_key
-from ..session import checkpoint_dir
+from ..session import cut_lineage
 from .pages import PAGE_KEY
 
 OK, BROKEN, LOOP = "ok", "broken", "loop"
@@ -53,7 +53,6 @@ def redirect_chains(redirects: DataFrame, keys: DataFrame, max_rounds: int | Non
     'ok' (a non-redirect page reached in `hops` steps), 'broken' (a target
     resolves to no page; hops = steps taken before) or 'loop'.
     """
-    spark = redirects.sparkSession
     red = redirects.select(*PAGE_KEY, "target").dropDuplicates(PAGE_KEY)
     first = resolve(red, keys, "target", "nxt")
     is_redirect = red.select("wiki_db", F.col("page_id").alias("nxt"), F.lit(True).alias("nxt_is_redirect"))
@@ -66,16 +65,7 @@ def redirect_chains(redirects: DataFrame, keys: DataFrame, max_rounds: int | Non
         .otherwise(F.lit("open"))
         .alias("end"),
     )
-    use_checkpoint = True
-    try:
-        checkpoint_dir(spark)
-    except RuntimeError:
-        use_checkpoint = False
-
-    def settle(df):
-        return df.checkpoint(eager=True) if use_checkpoint else df.cache()
-
-    state = settle(state)
+    state = cut_lineage(state)
     if max_rounds is None:
         # A chain that ends has fewer links than the wiki has redirects pointing at
         # redirects (all still open now), so log2 of that count rounds suffice.
@@ -96,7 +86,7 @@ def redirect_chains(redirects: DataFrame, keys: DataFrame, max_rounds: int | Non
             (F.col("len") + F.col("len2")).alias("len"),
             F.col("end2").alias("end"),
         )
-        state = settle(state.where(F.col("end") != "open").unionByName(advanced))
+        state = cut_lineage(state.where(F.col("end") != "open").unionByName(advanced))
         if state.where(F.col("end") == "open").limit(1).count() == 0:
             break
     return state.select(
@@ -193,7 +183,6 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
     The edge table carries each source's out-degree and is partitioned by
     source once, so each round shuffles only the rank contributions.
     """
-    spark = nodes.sparkSession
     nodes = nodes.select(*PAGE_KEY).distinct()
     n_per_wiki = nodes.groupBy("wiki_db").agg(F.count(F.lit(1)).cast("double").alias("n"))
     out_deg = edges.groupBy("wiki_db", "src").agg(F.count(F.lit(1)).cast("double").alias("deg"))
@@ -202,11 +191,6 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
     base = nodes.join(F.broadcast(n_per_wiki), "wiki_db").join(has_out, PAGE_KEY, "left")
     base = base.select(*PAGE_KEY, "n", F.coalesce("has_out", F.lit(False)).alias("has_out")).cache()
     ranks = base.select(*PAGE_KEY, (F.lit(1.0) / F.col("n")).alias("rank"))
-    use_checkpoint = True
-    try:
-        checkpoint_dir(spark)
-    except RuntimeError:
-        use_checkpoint = False
     for i in range(max_iter):
         contrib = (
             e.join(ranks.select("wiki_db", F.col("page_id").alias("src"), "rank"), ["wiki_db", "src"])
@@ -229,7 +213,7 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
                 ).alias("rank"),
             )
         )
-        new = new.checkpoint(eager=True) if use_checkpoint else new.cache()
+        new = cut_lineage(new)
         delta = (
             new.join(ranks.withColumnRenamed("rank", "old"), PAGE_KEY)
             .agg(F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank")))
@@ -237,11 +221,11 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
         )
         ranks = new
         if delta is None or delta < tol:
-            break
-    return ranks
+            return ranks
+    raise RuntimeError(f"ranks still change by {delta} after {max_iter} rounds")
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Weakly connected components by alternating large-star / small-star rounds.
 
     `nodes`: (wiki_db, page_id); `edges`: (wiki_db, src, dst), direction
@@ -249,12 +233,6 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     component, size). Converges in O(log n) rounds; each round is two
     aggregations and two joins over the edge list.
     """
-    spark = nodes.sparkSession
-    use_checkpoint = True
-    try:
-        checkpoint_dir(spark)
-    except RuntimeError:
-        use_checkpoint = False
     und = edges.select("wiki_db", F.col("src").alias("u"), F.col("dst").alias("v")).where(
         F.col("u") != F.col("v")
     )
@@ -270,7 +248,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
         return df.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("wiki_db", "u", "v"))).first()
 
     prev = fingerprint(cur)
-    for i in range(max_rounds):
+    while True:
         # large star: every neighbour larger than u links to the minimum of u's closed neighbourhood
         sym = both(cur)
         m = sym.groupBy("wiki_db", "u").agg(F.min("v").alias("mv")).select(
@@ -293,7 +271,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
             .select("wiki_db", F.least("x", "m").alias("u"), F.greatest("x", "m").alias("v"))
             .distinct()
         )
-        cur = small.checkpoint(eager=True) if use_checkpoint else small.cache()
+        cur = cut_lineage(small)
         fp = fingerprint(cur)
         if fp == prev:
             break

@@ -7,13 +7,15 @@ and without prefix, so localized and English prefixes name one category.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.text import clean_title_key
 from ..operators.pages import PAGE_KEY
 from ..schema import CATEGORY_NS, FILE_NS
-from ..session import checkpoint_dir, cut_lineage
+from ..session import cut_lineage
 from .page_reports import categories_of, parsed_pages
 
 
@@ -84,20 +86,17 @@ def category_edges(parsed: DataFrame) -> DataFrame:
     return cat_pages.join(m, PAGE_KEY).select("wiki_db", "category", "parent").distinct()
 
 
-def ancestors(edges: DataFrame, max_depth: int = 1000) -> DataFrame:
+def ancestors(edges: DataFrame) -> DataFrame:
     """Transitive closure of category edges with the fewest-edges depth.
 
     Semi-naive breadth-first expansion: each round joins only the newly
     found (category, ancestor) pairs with the edge list and keeps pairs not
     seen before, so a cycle ends the walk.
     """
-    spark = edges.sparkSession
-    checkpoint_dir(spark)
     e = edges.select("wiki_db", F.col("category").alias("via"), "parent")
     frontier = edges.select("wiki_db", "category", F.col("parent").alias("ancestor"), F.lit(1).alias("depth"))
-    closure = cut_lineage(frontier)
-    frontier = closure
-    for depth in range(2, max_depth + 1):
+    frontier = closure = cut_lineage(frontier)
+    for depth in count(2):
         step = (
             frontier.select("wiki_db", "category", F.col("ancestor").alias("via"))
             .join(e, ["wiki_db", "via"])
@@ -109,7 +108,8 @@ def ancestors(edges: DataFrame, max_depth: int = 1000) -> DataFrame:
         step = cut_lineage(step)
         if step.limit(1).count() == 0:
             break
-        closure = cut_lineage(closure.unionByName(step))
+        # each level is written once; the closure is the levels side by side
+        closure = closure.unionByName(step)
         frontier = step
     return closure.select("wiki_db", "category", "ancestor", F.col("depth").cast("int"))
 

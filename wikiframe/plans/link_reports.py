@@ -205,7 +205,7 @@ def heavy_link_targets_approx(spark: SparkSession, tables_dir: str, k: int = 100
                               max_items_tracked: int = 65536) -> DataFrame:
     """Approximate top-k most-linked pages per wiki from a frequent-items sketch.
 
-    Every link occurrence (self-links aside) feeds one mergeable
+    Every link occurrence to an article (self-links aside) feeds one mergeable
     frequent-items sketch per wiki (approx_top_k): tasks build partial
     sketches, the shuffle carries only sketches, and the estimate of a
     heavy target is exact up to the sketch's error bound.
@@ -214,6 +214,8 @@ def heavy_link_targets_approx(spark: SparkSession, tables_dir: str, k: int = 100
     occ = G.link_targets(
         g.article_links().withColumn("n", F.lit(1)), g.keys, g.chains
     ).where(F.col("dst_page_id").isNotNull() & (F.col("dst_page_id") != F.col("src_page_id")))
+    articles = g.articles().select("wiki_db", F.col("page_id").alias("dst_page_id"))
+    occ = occ.join(articles, ["wiki_db", "dst_page_id"], "left_semi")
     top = occ.groupBy("wiki_db").agg(
         F.expr(f"approx_top_k(dst_page_id, {int(k)}, {int(max_items_tracked)})").alias("top")
     )

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ..functions import wikitext as W
 from ..functions.text import java_trim, upper_first, wiki_title
 from ..operators.classify import with_page_type
-from ..operators.extract import barrier, parse_wikitext
+from ..operators.extract import barrier, parse_wikitext, read_markup
 from ..operators.pages import current_pages, distinct_pages, namespace_label
 from ..sources.tables import read_table
 
@@ -30,11 +30,19 @@ def load_current_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def parsed_pages(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
     """Current pages with parsed columns and the final page type.
 
-    With `columns`, only wiki_db, page_id and those columns are kept, behind a
-    barrier, so later filters on them do not re-run the parse.
+    Categories, external links and highlights are all that the page holds, not
+    only those of its running text. With `columns`, only wiki_db, page_id and
+    those columns are kept, behind a barrier, so later filters on them do not
+    re-run the parse.
     """
-    pages = load_current_pages(spark, tables_dir)
-    parsed = with_page_type(parse_wikitext(pages, "text", F.col("lang"), "title"))
+    pages = read_markup(load_current_pages(spark, tables_dir), "text", F.col("lang"))
+    parsed = with_page_type(parse_wikitext(pages, "text", F.col("lang"), "title")).withColumns(
+        {
+            "category_links": F.col("written_categories"),
+            "externalLinks": F.col("written_external_links"),
+            "highlights": F.col("written_highlights"),
+        }
+    ).drop("written_categories", "written_external_links", "written_highlights")
     if not columns:
         return parsed
     return barrier(parsed.select("wiki_db", "page_id", *columns))

@@ -17,13 +17,6 @@ from ..schema import ARTICLE_COLUMNS
 KEY = ["lang", "title"]
 
 
-def _layers(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except Exception:
-        return None
-
-
 def current(spark: SparkSession, path: str) -> DataFrame:
     """The current rows of a layered article table (ARTICLE columns plus rev_id)."""
     layers = spark.read.parquet(path)
