@@ -31,6 +31,8 @@ DISCOUNT = 0.75
 SAMPLE = {0: 6000, 1: 4000}
 #: Every fourth labelled text is kept for the logistic curve.
 CURVE_SHARE = 4
+#: Tasks that count the sample's n-grams.
+COUNTING_TASKS = 4
 
 CODES = FOLDED.copy()
 CODES[SPACE] = CODES[32]
@@ -170,7 +172,8 @@ def fit(docs: DataFrame, labels: DataFrame, label: str = "toxic", sample: dict[i
             context, times = np.concatenate([p[1] for p in parts])[first], np.bincount(which, np.concatenate([p[2] for p in parts]))
             yield pa.RecordBatch.from_pydict({"label": [c], "order": [k], "gram": [gram.tobytes()], "context": [context.tobytes()], "times": [times.astype(float).tobytes()]})
 
-    rows = chosen.selectExpr("__text", "int(__label) label", f"crc32(string({key})) part")
+    # The sample lies scattered over the whole table; a few tasks send far fewer repeated n-grams than many would.
+    rows = chosen.selectExpr("__text", "int(__label) label", f"crc32(string({key})) part").repartition(COUNTING_TASKS)
     counted = rows.mapInArrow(count, "label long, order long, gram binary, context binary, times binary").toArrow()
     if len(set(counted["label"].to_pylist())) < 2:
         return Model([], np.zeros(3))
