@@ -90,8 +90,9 @@ def train(bags: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, seed: i
 def fit(docs: DataFrame, labels: DataFrame, label: str = "quality", sample: dict[int, int] = SAMPLE, text: str = "text", key: str = "doc_id") -> np.ndarray:
     """Learn from at most `sample` labelled texts of each class, whole.
 
-    Tasks turn the texts into bags of features, of at most 2^SLOT_BITS entries each; the
-    driver trains on them. Without texts of both classes every score is 0.5.
+    Tasks turn the texts into bags of features, of at most 2^SLOT_BITS entries each, and one
+    task trains on them; the driver gets the weights alone. Without texts of both classes every
+    score is 0.5.
     """
     def bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -100,12 +101,19 @@ def fit(docs: DataFrame, labels: DataFrame, label: str = "quality", sample: dict
                 [batch.column(1), batch.column(2), pa.array([x.tobytes() for x in slots], pa.binary()), pa.array([x.tobytes() for x in shares], pa.binary())],
                 names=["place", "label", "slots", "shares"])
 
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = [batch for batch in batches if batch.num_rows]
+        if not found:
+            return
+        table = pa.Table.from_batches(found).sort_by("place")
+        y = table["label"].to_numpy()
+        if len(set(y.tolist())) > 1:
+            weights = train([(np.frombuffer(a.as_buffer(), np.int32), np.frombuffer(b.as_buffer(), np.float32)) for a, b in zip(table["slots"], table["shares"])], y)
+            yield pa.RecordBatch.from_pydict({"weights": [weights.tobytes()]})
+
     rows = labelled_sample(docs, labels, label, sample, text, key).selectExpr("__text", f"xxhash64({key}) place", "int(__label) label")
-    found = rows.mapInArrow(bags, "place long, label int, slots binary, shares binary").toArrow().sort_by("place")
-    y = found["label"].to_numpy()
-    if len(set(y.tolist())) < 2:
-        return np.zeros((1 << SLOT_BITS) + 1, np.float32)
-    return train([(np.frombuffer(a.as_buffer(), np.int32), np.frombuffer(b.as_buffer(), np.float32)) for a, b in zip(found["slots"], found["shares"])], y)
+    learnt = rows.mapInArrow(bags, "place long, label int, slots binary, shares binary").repartition(1).mapInArrow(learn, "weights binary").first()
+    return np.frombuffer(learnt.weights, np.float32) if learnt else np.zeros((1 << SLOT_BITS) + 1, np.float32)
 
 
 def scores(texts: pa.Array, weights: np.ndarray) -> np.ndarray:

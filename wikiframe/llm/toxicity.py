@@ -33,6 +33,8 @@ SAMPLE = {0: 6000, 1: 4000}
 CURVE_SHARE = 4
 #: Tasks that count the sample's n-grams.
 COUNTING_TASKS = 4
+#: Columns of a finished table of one n-gram length, as Model.orders has them.
+PARTS = ("gram", "share", "context", "weight")
 
 CODES = FOLDED.copy()
 CODES[SPACE] = CODES[32]
@@ -154,8 +156,9 @@ def _tables(counted: pa.Table) -> list[tuple[np.ndarray, np.ndarray, np.ndarray,
 def fit(docs: DataFrame, labels: DataFrame, label: str = "toxic", sample: dict[int, int] = SAMPLE, text: str = "text", key: str = "doc_id") -> Model:
     """Learn from at most `sample` labelled texts of each class, whole.
 
-    Tasks count the n-grams of their texts; the driver adds up these counts, whose number the
-    sample bounds. Without texts of both classes every score is 0.5.
+    Tasks count the n-grams of their texts and one task adds the counts up, whose number the
+    sample bounds; the driver gets the finished tables. Without texts of both classes every
+    score is 0.5.
     """
     chosen = labelled_sample(docs, labels, label, sample, text, key)
 
@@ -174,10 +177,17 @@ def fit(docs: DataFrame, labels: DataFrame, label: str = "toxic", sample: dict[i
 
     # The sample lies scattered over the whole table; a few tasks send far fewer repeated n-grams than many would.
     rows = chosen.selectExpr("__text", "int(__label) label", f"crc32(string({key})) part").repartition(COUNTING_TASKS)
-    counted = rows.mapInArrow(count, "label long, order long, gram binary, context binary, times binary").toArrow()
-    if len(set(counted["label"].to_pylist())) < 2:
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counted = [batch for batch in batches if batch.num_rows]
+        if counted and len(set((table := pa.Table.from_batches(counted))["label"].to_pylist())) > 1:
+            for k, parts in enumerate(_tables(table)):
+                yield pa.RecordBatch.from_pydict({"order": [k]} | {name: [part.tobytes()] for name, part in zip(PARTS, parts)})
+
+    counts = rows.mapInArrow(count, "label long, order long, gram binary, context binary, times binary").repartition(1)
+    orders = sorted(counts.mapInArrow(add_up, "order long, " + ", ".join(f"{name} binary" for name in PARTS)).collect())
+    if not orders:
         return Model([], np.zeros(3))
-    model = Model(_tables(counted), np.zeros(3))
+    model = Model([(np.frombuffer(o.gram, U), np.frombuffer(o.share, np.float32).reshape(-1, 2), np.frombuffer(o.context, U), np.frombuffer(o.weight, np.float32).reshape(-1, 2)) for o in orders], np.zeros(3))
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
