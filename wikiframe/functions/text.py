@@ -5,7 +5,6 @@ from __future__ import annotations
 import unicodedata
 
 import pandas as pd
-import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -135,52 +134,3 @@ def normalize_phrase(s: pd.Series) -> pd.Series:
     helper runs in Arrow batches on the executors.
     """
     return s.map(_normalize_phrase)
-
-
-# A word: a maximal run of Unicode letters or digits.
-_WORD = regex.compile(r"[\p{L}\p{N}]+")
-
-
-def bounded_phrases(p: str, max_words: int, out: set) -> None:
-    """Add to `out` every substring of `p` that spans 1..max_words words and is
-    bounded on both sides by a non-letter, non-digit character or the edge.
-
-    Besides the words and the separators between them, a phrase may take on
-    punctuation touching its first or last word (up to the nearest white
-    space), so "x (film)", "(film)" and "c++" are phrases of "x (film) c++, y".
-    """
-    spans = [m.span() for m in _WORD.finditer(p)]
-    n = len(spans)
-    starts, ends = [], []
-    for i, (a, e) in enumerate(spans):
-        lo = spans[i - 1][1] + 1 if i else 0
-        s = [a]
-        while a > lo and not p[a - 1].isspace():
-            a -= 1
-            s.append(a)
-        starts.append(s)
-        hi = spans[i + 1][0] - 1 if i + 1 < n else len(p)
-        t = [e]
-        while e < hi and not p[e].isspace():
-            e += 1
-            t.append(e)
-        ends.append(t)
-    for i in range(n):
-        for j in range(i, min(n, i + max_words)):
-            for a in starts[i]:
-                for e in ends[j]:
-                    out.add(p[a:e])
-
-
-def _paragraph_phrases(paragraph: str | None, max_words: int) -> list[str]:
-    out: set = set()
-    if paragraph:
-        bounded_phrases(_normalize_phrase(paragraph), max_words, out)
-    return sorted(out)
-
-
-@F.pandas_udf(T.ArrayType(T.StringType()))
-def paragraph_phrases(paragraphs: pd.Series, max_words: pd.Series) -> pd.Series:
-    """Distinct bounded phrases (see bounded_phrases) of one paragraph,
-    normalised like anchors first; memory per call is bounded by the paragraph."""
-    return pd.Series([_paragraph_phrases(p, int(k)) for p, k in zip(paragraphs, max_words)])
