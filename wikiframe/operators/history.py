@@ -76,12 +76,9 @@ def revision_size_deltas(revisions: DataFrame) -> DataFrame:
     revisions (NULL or 0 parent, one per page) would otherwise all hash to
     the same join partition.
     """
-    revs = distinct_revisions(revisions).select(
-        "wiki_db",
-        "rev_id",
-        "page_id",
-        "parent_id",
-        F.octet_length("text").cast("long").alias("bytes"),
+    # Sizes are taken before copies are dropped, so that no text is shuffled.
+    revs = distinct_revisions(
+        revisions.select("wiki_db", "rev_id", "page_id", "parent_id", F.octet_length("text").cast("long").alias("bytes"))
     )
     parents = revs.select(
         "wiki_db", F.col("rev_id").alias("parent_id"), F.col("bytes").alias("parent_bytes")
@@ -227,16 +224,22 @@ def base36_from_hex(h: pd.Series) -> pd.Series:
     return h.map(_base36_sha1)
 
 
+def sha1_hex(text: Column) -> Column:
+    return F.sha1(F.encode(text, "UTF-8"))
+
+
 def sha1_base36(text: Column) -> Column:
     """Checksum of a revision text as dumps write it: SHA-1 of UTF-8, base 36."""
-    return base36_from_hex(F.sha1(F.encode(text, "UTF-8")))
+    return base36_from_hex(sha1_hex(text))
 
 
 def verify_revision_sha1(revisions: DataFrame) -> DataFrame:
-    """Revisions whose stored checksum does not match their text."""
-    revs = distinct_revisions(revisions).select(
-        "wiki_db", "rev_id", "page_id", "sha1", sha1_base36(F.col("text")).alias("expected")
-    )
+    """Revisions whose stored checksum does not match their text.
+
+    Texts are hashed before copies are dropped, so that only digests are shuffled.
+    """
+    hashed = distinct_revisions(revisions.select("wiki_db", "rev_id", "page_id", "sha1", sha1_hex(F.col("text")).alias("digest")))
+    revs = hashed.select("wiki_db", "rev_id", "page_id", "sha1", base36_from_hex(F.col("digest")).alias("expected"))
     return revs.where(~F.col("sha1").eqNullSafe(F.col("expected")))
 
 
