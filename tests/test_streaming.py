@@ -94,7 +94,34 @@ def test_streaming_dedupe_and_windows_match_batch(spark, scratch):
     for i, chunk in enumerate(chunks):
         spark.createDataFrame(chunk, S.CHANGE_EVENT).coalesce(1).write.parquet(os.path.join(src, f"batch={i:03d}"))
         if i in (len(chunks) // 2, len(chunks) - 1):
-            S.run_stream(S.dedupe_stream(S.read_change_stream(spark, src, 1)), handler.process, ckpt)
+            firsts = S.FirstArrivals(os.path.join(scratch, "firsts"), handler.process)
+            S.run_stream(S.read_change_stream(spark, src, 1), firsts.process, ckpt)
     df = spark.createDataFrame(rows, S.CHANGE_EVENT)
     assert sorted(map(tuple, handler.windows(spark).collect())) == sorted(map(tuple, S.edit_rate_windows(df).collect()))
     assert {r.event_id for r in handler.late(spark).collect()} == {r.event_id for r in S.late_change_events(df).collect()}
+
+
+def event(event_id, day, page=1, title="A"):
+    """A made-up edit that arrives on the given day."""
+    ts = T0 + dt.timedelta(days=day)
+    return (event_id, "enwiki", "edit", ts, ts, page, 0, title, day, None, "u", False, None, None, None, None)
+
+
+def test_redelivery_is_dropped_and_late_first_arrival_kept_at_any_distance(spark, scratch):
+    firsts = S.FirstArrivals(scratch)
+    batches = [[event("a", 1), event("a", 0)], [event("b", 50)], [event("a", 41), event("c", 10)]]
+    for i, rows in enumerate([*batches, batches[-1]]):  # the last batch is retried
+        firsts.process(spark.createDataFrame(rows, S.CHANGE_EVENT), min(i, 2))
+    got = sorted((r.event_id, (r.event_ts - T0).days) for r in firsts.events(spark).collect())
+    assert got == [("a", 0), ("b", 50), ("c", 10)]
+
+
+def test_page_table_is_the_same_with_and_without_compaction(spark, scratch):
+    rows = events(seed=9)
+    plain = S.page_states(S.page_state_summary(spark.createDataFrame(rows, S.CHANGE_EVENT)))
+    job = S.PageStateJob(scratch, compact_every=2)
+    for i in range(5):
+        job.process(spark.createDataFrame(rows[i::5], S.CHANGE_EVENT), i)
+    job.process(spark.createDataFrame(rows[3::5], S.CHANGE_EVENT), 3)  # retried after its layer was written
+    assert sorted(os.listdir(os.path.join(scratch, "layers"))) == ["upto=1", "upto=3"]
+    assert sorted(map(str, job.table(spark).collect())) == sorted(map(str, plain.collect()))

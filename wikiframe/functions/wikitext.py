@@ -70,6 +70,8 @@ HTML_TAG_NAMES = (
 ).split()
 HTML_TAG = r"(?i)</?(?:" + "|".join(HTML_TAG_NAMES) + r")(?:\s[^<>]*)?/?>"
 HEADING_LINE = r"(?m)^[ \t]*=+[^\n]*=[ \t]*$"
+# A heading: the same number of '=' at both ends of a line.
+HEADING = r"(?md)^(={1,6})(?!=)([^\n]*[^=\n])\1(?U:[^\S\n]*)$"
 LIST_MARKERS = r"^[*#:;]+"
 # Paragraph boundary marker used while splitting; never present in decoded text.
 BOUNDARY = "\u0001"
@@ -151,6 +153,28 @@ def redirect_target(text: Column, lang) -> Column:
     return clean_link_id(unmask(raw))
 
 
+def redirect_section(text: Column, lang) -> Column:
+    """Section that a redirect leads to: its target after the first '#', '' if none."""
+    raw = F.call_function(
+        "regexp_extract", text, locales.per_lang_pattern(lang, redirect_pattern), F.lit(1)
+    )
+    return section_name(F.regexp_extract(raw, r"(?s)#(.*)", 1))
+
+
+def section_name(markup: Column) -> Column:
+    """Plain text of a section name, runs of white space or underscores as one space."""
+    return F.trim(F.regexp_replace(plain(markup), r"(?U)[\s_]+", " "))
+
+
+def heading_names(text: Column) -> Column:
+    """array<string>: names of the headings of a text whose nowiki spans are masked."""
+    found = F.regexp_extract_all(text, F.lit(HEADING), 2)
+    return F.transform(
+        found,
+        lambda h: section_name(links_to_anchors(F.regexp_replace(F.regexp_replace(h, QUOTE_RUN, ""), HTML_TAG, ""))),
+    )
+
+
 def uses_disambiguation_template(text: Column, lang) -> Column:
     def test(kw: locales.Keywords) -> Column:
         pat = (

@@ -116,6 +116,12 @@ def read_markup(df: DataFrame, text="text", lang="en") -> DataFrame:
     )
 
 
+def without_nowiki(df: DataFrame, text: str = "text") -> DataFrame:
+    """The text column without comments, markup inside nowiki masked, NULL as ""."""
+    clean = W.normalize_nowiki_tags(W.strip_comments(W.normalize_breaks(F.coalesce(F.col(text), F.lit("")))))
+    return df.withColumn(text, clean).withColumn(text, W.mask_nowiki(F.col(text)))
+
+
 def barrier(df: DataFrame) -> DataFrame:
     """Stop the optimizer from pushing later filters into the columns computed so far.
 

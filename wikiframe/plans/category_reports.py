@@ -19,7 +19,8 @@ from ..session import cut_lineage
 from .page_reports import categories_of, parsed_pages
 
 
-def _members(parsed: DataFrame) -> DataFrame:
+def members_of(parsed: DataFrame) -> DataFrame:
+    """One row per (wiki, category, member page) of parsed pages with ns and category_links."""
     cats = categories_of(parsed, "ns").select(
         "wiki_db", "page_id", "ns", "cat_idx", clean_title_key(F.col("anchor")).alias("category"), "sort_key"
     ).where(F.col("category").isNotNull())
@@ -30,7 +31,7 @@ def _members(parsed: DataFrame) -> DataFrame:
 
 
 def members(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _members(parsed_pages(spark, tables_dir, "ns", "category_links"))
+    return members_of(parsed_pages(spark, tables_dir, "ns", "category_links"))
 
 
 def category_members(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -46,7 +47,7 @@ def category_page_name(title) -> F.Column:
 def category_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Member pages, subcategories and files of every category, and whether its page exists."""
     parsed = cut_lineage(parsed_pages(spark, tables_dir, "ns", "title", "category_links"))
-    m = _members(parsed)
+    m = members_of(parsed)
     sizes = m.groupBy("wiki_db", "category").agg(
         F.count(F.when(F.col("member_ns") != CATEGORY_NS, 1)).alias("pages"),
         F.count(F.when(F.col("member_ns") == CATEGORY_NS, 1)).alias("subcats"),
@@ -77,7 +78,7 @@ def uncategorized_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def category_edges(parsed: DataFrame) -> DataFrame:
     """(wiki_db, category, parent): a category page placed in a parent category."""
-    m = _members(parsed).where(F.col("member_ns") == CATEGORY_NS).select(
+    m = members_of(parsed).where(F.col("member_ns") == CATEGORY_NS).select(
         "wiki_db", "page_id", F.col("category").alias("parent")
     )
     cat_pages = parsed.where(F.col("ns") == CATEGORY_NS).select(
@@ -120,6 +121,54 @@ def category_ancestors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ancestors(category_edges(parsed))
 
 
+def tree_depth(categories: DataFrame, edges: DataFrame) -> DataFrame:
+    """Longest distance of every category to a root, categories on a common cycle counting as one.
+
+    Round k keeps the groups from which a walk of k edges leads upwards; the last round that
+    keeps a group is its depth. Between groups there are no cycles, so the rounds end.
+    """
+    key = ["wiki_db", "category"]
+    above = ancestors(edges)
+    back = above.select("wiki_db", F.col("ancestor").alias("category"), F.col("category").alias("ancestor"))
+    groups = (
+        above.join(back, [*key, "ancestor"], "left_semi")
+        .groupBy(*key)
+        .agg(F.min("ancestor").alias("group"))
+    )
+    grouped = cut_lineage(
+        categories.unionByName(edges.select(*key))
+        .distinct()
+        .join(groups, key, "left")
+        .select(*key, F.coalesce("group", "category").alias("group"))
+    )
+    parents = grouped.select("wiki_db", F.col("category").alias("parent"), F.col("group").alias("up"))
+    steps = cut_lineage(
+        edges.join(grouped, key)
+        .join(parents, ["wiki_db", "parent"])
+        .where(F.col("group") != F.col("up"))
+        .select("wiki_db", "group", "up")
+        .distinct()
+    )
+    level = steps.select("wiki_db", "group").distinct()
+    levels = grouped.select("wiki_db", "group", F.lit(0).alias("depth"))
+    for depth in count(1):
+        level = cut_lineage(level)
+        if level.isEmpty():
+            break
+        levels = levels.unionByName(level.withColumn("depth", F.lit(depth)))
+        level = steps.join(level.withColumnRenamed("group", "up"), ["wiki_db", "up"]).select("wiki_db", "group").distinct()
+    depths = levels.groupBy("wiki_db", "group").agg(F.max("depth").alias("depth"))
+    return grouped.join(depths, ["wiki_db", "group"]).select(*key, "depth")
+
+
+def category_tree_depth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Longest distance of every category to a root category."""
+    parsed = cut_lineage(parsed_pages(spark, tables_dir, "ns", "title", "category_links"))
+    named = parsed.where(F.col("ns") == CATEGORY_NS).select("wiki_db", category_page_name(F.col("title")).alias("category"))
+    categories = members_of(parsed).select("wiki_db", "category").unionByName(named.where(F.col("category").isNotNull()))
+    return tree_depth(categories, cut_lineage(category_edges(parsed).where(F.col("category").isNotNull())))
+
+
 def category_cycles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Categories that are, directly or indirectly, their own parent."""
     a = category_ancestors(spark, tables_dir)

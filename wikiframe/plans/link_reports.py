@@ -12,10 +12,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions import wikitext as W
 from ..functions.text import clean_title_key
 from ..operators import graph as G
-from ..operators.pages import PAGE_KEY
+from ..operators.extract import barrier, without_nowiki
+from ..operators.pages import PAGE_KEY, wiki_langs
 from ..session import cut_lineage
+from ..sources.tables import read_table
 from .page_reports import links_of, parsed_pages
 
 
@@ -85,6 +88,40 @@ def broken_redirects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return G.resolve(red, g.keys, "target", "to").where(F.col("to").isNull()).select(*PAGE_KEY, "target")
 
 
+def stale_redirect_targets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Redirects to a section that is no heading of the page they lead to.
+
+    Redirects created after the page list (`added_redirects`) are checked as well.
+    """
+    g = load_graph(spark, tables_dir, "lang", "text", with_links=False)
+    added = read_table(spark, tables_dir, "added_redirects").dropDuplicates(PAGE_KEY)
+    added = added.join(F.broadcast(wiki_langs(read_table(spark, tables_dir, "site_wikis"))), "wiki_db", "left")
+    known = g.pages.where(F.col("redirect").isNotNull()).join(added, PAGE_KEY, "left_anti")
+    columns = [*PAGE_KEY, "lang", "text"]
+    texts = without_nowiki(known.select(*columns).unionByName(added.select(*columns)))
+    redirects = barrier(
+        texts.select(
+            *PAGE_KEY,
+            W.redirect_target(F.col("text"), F.col("lang")).alias("id"),
+            W.redirect_section(F.col("text"), F.col("lang")).alias("fragment"),
+        )
+    ).where(F.col("id").isNotNull() & (F.col("fragment") != ""))
+    reached = cut_lineage(
+        G.link_targets(redirects, g.keys, g.chains)
+        .where(F.col("dst_page_id").isNotNull())
+        .select(*PAGE_KEY, F.col("dst_page_id").alias("target_page_id"), "fragment")
+    )
+    targets = g.pages.select("wiki_db", F.col("page_id").alias("target_page_id"), "text").join(
+        reached, ["wiki_db", "target_page_id"], "left_semi"
+    )
+    headings = without_nowiki(targets).select(
+        "wiki_db", "target_page_id", F.explode(W.heading_names(F.col("text"))).alias("fragment")
+    )
+    return reached.join(headings, ["wiki_db", "target_page_id", "fragment"], "left_anti").select(
+        *PAGE_KEY, "target_page_id", "fragment"
+    )
+
+
 def redirect_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pages whose dump redirect element disagrees with the redirect in their text."""
     pages = parsed_pages(spark, tables_dir, "redirect_title", "redirect")

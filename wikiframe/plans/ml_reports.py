@@ -26,7 +26,7 @@ from ..operators.history import editor_key
 from ..operators.pages import PAGE_KEY, distinct_revisions
 from ..session import cut_lineage, work_dir
 from ..sources.tables import read_table
-from .category_reports import _members
+from .category_reports import members_of
 from .link_reports import load_graph
 from .page_reports import paragraphs_of, word_count
 
@@ -174,7 +174,7 @@ def category_suggestions(spark: SparkSession, tables_dir: str, k: int = 3) -> Da
     neighbours.
     """
     g = load_graph(spark, tables_dir, "category_links")
-    members = _members(g.pages.select(*PAGE_KEY, "ns", "category_links")).select("wiki_db", "category", "page_id")
+    members = members_of(g.pages.select(*PAGE_KEY, "ns", "category_links")).select("wiki_db", "category", "page_id")
     arts = g.articles().select(*PAGE_KEY)
     uncategorized = arts.join(members, PAGE_KEY, "left_anti")
     edges = g.edges().where(F.col("src_page_id") != F.col("dst_page_id"))

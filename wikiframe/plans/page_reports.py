@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import wikitext as W
+from ..functions.infobox import infobox_facts as infobox_facts_in
 from ..functions.text import java_trim, upper_first, wiki_title
 from ..operators.classify import with_page_type
 from ..operators.extract import barrier, parse_wikitext, read_markup
@@ -243,6 +244,20 @@ def template_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def infoboxes_of(pages: DataFrame) -> DataFrame:
+    """One row per infobox and filled parameter of pages with a text column."""
+    text = W.remove_nowiki_spans(W.strip_comments(F.col("text")))
+    boxed = pages.where(F.col("text").rlike("(?i)infobox")).select("wiki_db", "page_id", text.alias("text"))
+    return boxed.select("wiki_db", "page_id", infobox_facts_in(F.col("text")).alias("facts")).select(
+        "wiki_db", "page_id", F.inline("facts")
+    )
+
+
+def infobox_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Key and value of every filled infobox parameter of each page."""
+    return infoboxes_of(load_current_pages(spark, tables_dir))
+
+
 def link_host(url) -> F.Column:
     host = F.lower(F.regexp_extract(url, r"//([^/:?#]*)", 1))
     return F.regexp_replace(host, r"^www\.", "")

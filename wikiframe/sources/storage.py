@@ -35,3 +35,9 @@ def storage_options(timeout_ms: int = S3A_TIMEOUT_MS, max_connections: int = S3A
         "fs.s3a.connection.timeout": str(int(timeout_ms)),
         "fs.s3a.connection.maximum": str(int(max_connections)),
     }
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists; errors of the storage are raised."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)

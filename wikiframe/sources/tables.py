@@ -12,6 +12,7 @@ WIKI_TABLES = (
     "recent_changes",
     "page_assessments",
     "mention_queries",
+    "added_redirects",
 )
 
 

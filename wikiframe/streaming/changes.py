@@ -9,13 +9,13 @@ emitting anything twice.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from ..sources.storage import path_exists
 
 CHANGE_EVENT = T.StructType(
     [
@@ -59,43 +59,33 @@ def read_change_stream(spark: SparkSession, path: str, files_per_trigger: int |
     return reader.parquet(path)
 
 
-def dedupe_stream(stream: DataFrame, retention: str = "30 days", session_tz: str = "UTC") -> DataFrame:
-    """Streaming form: keep each event_id once, from its earliest arrival.
+class FirstArrivals:
+    """Keeps each event of the feed once, from its earliest arrival.
 
-    State per event id remembers that it was emitted; it expires `retention`
-    (event time, on received_ts) after the event's arrival, so a redelivery
-    within that period is dropped. Within one micro-batch, the arrival with
-    the lowest received_ts wins.
+    Each micro-batch is reduced to one row per event_id (its lowest received_ts), and
+    events kept by earlier batches are dropped, however long ago that was. What is left is
+    written under kept/batch_id=N, overwritten when the batch is retried, and handed to
+    `then(kept, batch_id)`. Only the event_id column of earlier batches is read.
     """
-    retention_ms = _interval_ms(retention)
-    out_schema = T.StructType(CHANGE_EVENT.fields)
-
-    def keep_first(key, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        pdf = pd.concat(list(frames), ignore_index=True)
-        if state.exists:
-            return
-        first = pdf.sort_values("received_ts", kind="stable").head(1)
-        arrived = pd.Timestamp(first["received_ts"].iloc[0])
-        if arrived.tzinfo is None:
-            arrived = arrived.tz_localize(session_tz)
-        state.update((True,))
-        state.setTimeoutTimestamp(int(arrived.value // 1_000_000) + retention_ms)
-        yield first[EVENT_COLUMNS]
 
-    return (
-        stream.withWatermark("received_ts", retention)
-        .groupBy("event_id")
-        .applyInPandasWithState(
-            keep_first,
-            outputStructType=out_schema,
-            stateStructType="emitted boolean",
-            outputMode="append",
-            timeoutConf=GroupStateTimeout.EventTimeTimeout,
-        )
-    )
+    def __init__(self, out_dir: str, then: Callable[[DataFrame, int], None] | None = None):
+        self.out = f"{out_dir.rstrip('/')}/kept"
+        self.then = then
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        firsts = earliest_arrivals(batch)
+        if path_exists(spark, self.out):
+            seen = spark.read.parquet(self.out).where(F.col("batch_id") < batch_id).select("event_id")
+            firsts = firsts.join(seen, "event_id", "left_anti")
+        path = f"{self.out}/batch_id={batch_id}"
+        firsts.select(*EVENT_COLUMNS).write.mode("overwrite").parquet(path)
+        if self.then:
+            self.then(spark.read.schema(CHANGE_EVENT).parquet(path), batch_id)
+
+    def events(self, spark: SparkSession) -> DataFrame:
+        """Every event kept so far."""
+        return spark.read.parquet(self.out).select(*EVENT_COLUMNS)
 
 
 def _interval_ms(text: str) -> int:
@@ -207,11 +197,9 @@ class EditRateJob:
 
     def _state(self, spark: SparkSession, batch_id: int):
         path = f"{self.out}/state"
-        try:
-            states = spark.read.parquet(path)
-        except Exception:
+        if not path_exists(spark, path):
             return None, None
-        prev = states.where(F.col("batch_id") < batch_id)
+        prev = spark.read.parquet(path).where(F.col("batch_id") < batch_id)
         last = prev.agg(F.max("batch_id")).first()[0]
         if last is None:
             return None, None
@@ -323,22 +311,36 @@ def page_states(summary: DataFrame) -> DataFrame:
 class PageStateJob:
     """Streaming upsert of the page table from the change feed.
 
-    Each micro-batch's per-page summary is written under summaries/
-    batch_id=N (overwritten on retry). Summaries merge associatively and
-    idempotently, so the table is the merge of all summaries; `compact`
-    folds them into one layer.
+    Each micro-batch's per-page summary is written under summaries/batch_id=N (overwritten
+    on retry). After every `compact_every` batches the table so far and the summaries since
+    are merged into a new layer under layers/upto=N; the table is the newest layer merged
+    with the few summaries after it. Merging is idempotent and its order does not matter.
     """
 
-    def __init__(self, out_dir: str):
+    def __init__(self, out_dir: str, compact_every: int = 16):
         self.out = out_dir.rstrip("/")
+        self.compact_every = compact_every
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        page_state_summary(batch).write.mode("overwrite").parquet(
-            f"{self.out}/summaries/batch_id={batch_id}"
-        )
+        page_state_summary(batch).write.mode("overwrite").parquet(f"{self.out}/summaries/batch_id={batch_id}")
+        if (batch_id + 1) % self.compact_every == 0:
+            self._merged(batch.sparkSession, batch_id).write.mode("overwrite").parquet(f"{self.out}/layers/upto={batch_id}")
+
+    def _merged(self, spark: SparkSession, before: int | None = None) -> DataFrame:
+        """The newest layer (older than batch `before`, if given) with all summaries after it."""
+        summaries = spark.read.parquet(f"{self.out}/summaries")
+        if path_exists(spark, f"{self.out}/layers"):
+            layers = spark.read.parquet(f"{self.out}/layers")
+            if before is not None:
+                layers = layers.where(F.col("upto") < before)
+            newest = layers.agg(F.max("upto")).first()[0]
+            if newest is not None:
+                layer = layers.where(F.col("upto") == newest).drop("upto")
+                return merge_page_states(layer.unionByName(summaries.where(F.col("batch_id") > newest).drop("batch_id")))
+        return merge_page_states(summaries.drop("batch_id"))
 
     def summary(self, spark: SparkSession) -> DataFrame:
-        return merge_page_states(spark.read.parquet(f"{self.out}/summaries").drop("batch_id"))
+        return self._merged(spark)
 
     def table(self, spark: SparkSession) -> DataFrame:
         return page_states(self.summary(spark))
