@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wikiframe.llm.bpe import with_lengths
+from wikiframe.session import cut_lineage
 
 #: Lengths summed together before the tail sums run over blocks of lengths.
 BLOCK = 4096
@@ -23,10 +24,11 @@ def length_histogram(lengths: DataFrame, length: str = "n_tokens") -> DataFrame:
     cut to L tokens; share: part of the documents of length L or less, so the first row whose
     share reaches q holds the q-quantile.
 
-    Documents are counted per length before anything is ordered. Tail sums run within blocks of
+    Documents are counted per length once, and these counts are written to the checkpoint folder
+    before anything is ordered, so that no text is encoded twice. Tail sums run within blocks of
     lengths, and over the blocks' totals, so no task sees the whole histogram.
     """
-    counted = (
+    counted = cut_lineage(
         lengths.where(F.col(length).isNotNull()).groupBy(F.col(length).cast("long").alias("length")).agg(F.count("*").alias("documents"))
         .withColumn("tokens", F.col("length") * F.col("documents")).withColumn("block", F.floor(F.col("length") / BLOCK))
     )
