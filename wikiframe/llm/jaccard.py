@@ -194,9 +194,10 @@ def links(one: SignatureTree, two: SignatureTree | None = None) -> Iterator[tupl
 
 
 def _compare(work: DataFrame) -> DataFrame:
-    """Links found in each task: rows of task, group, side (0, 1), set, component and hashes to pairs of sets.
+    """Links found in each task: rows of task, group, side, set, component and hashes to pairs of sets.
 
     A task holds small groups whole, one after the other, or one or two chunks of a large group.
+    Sets of side 0 are compared with each other, those of side 1 only with those of side 2.
     """
     def run(table: pa.Table) -> pa.Table:
         group, side, name, component = (table[c].to_numpy() for c in ("group", "side", "set", "component"))
@@ -207,11 +208,13 @@ def _compare(work: DataFrame) -> DataFrame:
         for rows in np.split(order, np.flatnonzero(np.diff(group[order])) + 1):
             if not len(rows):
                 continue
-            parts = [rows[side[rows] == s] for s in (0, 1)]
-            trees = [SignatureTree([values[begin[r]:begin[r + 1]] for r in part], component[part].copy()) for part in parts if len(part)]
+            parts = [rows[side[rows] == s] for s in ((1, 2) if side[rows[0]] else (0,))]
+            if not all(map(len, parts)):
+                continue  # Few long sets can leave a chunk empty.
+            trees = [SignatureTree([values[begin[r]:begin[r + 1]] for r in part], component[part].copy()) for part in parts]
             for a, b in links(*trees):
                 out[0].append(name[parts[0][a]])
-                out[1].append(name[parts[1 if len(trees) > 1 else 0][b]])
+                out[1].append(name[parts[-1][b]])
         return pa.table({"a": pa.array(out[0], pa.int64()), "b": pa.array(out[1], pa.int64())})
 
     return work.groupBy("task").applyInArrow(run, "a long, b long")
@@ -235,7 +238,7 @@ def _similar(sets: DataFrame, groups: DataFrame) -> DataFrame:
     def across(rows: DataFrame, pairs: str) -> DataFrame:
         """Each row once for every pair of chunks (first, second) that its chunk belongs to."""
         each = rows.withColumn("pair", F.explode(F.expr(pairs)))
-        return each.select(F.expr("concat_ws(' ', group, pair.first, pair.second)").alias("task"), "group", F.expr("int(chunk = pair.second)").alias("side"), "set", "component", "hashes")
+        return each.select(F.expr("concat_ws(' ', group, pair.first, pair.second)").alias("task"), "group", F.expr("1 + int(chunk = pair.second)").alias("side"), "set", "component", "hashes")
 
     beside = "filter(transform(array(chunk - 1, chunk), c -> named_struct('first', c, 'second', c + 1)), p -> p.first >= 0 AND p.second < chunks)"
     found = cut_lineage(_compare(small.unionByName(itself).unionByName(across(large, beside))))
