@@ -28,6 +28,8 @@ VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "met
 #: Their content is text up to their own end tag.
 RAW = {"script", "style", "textarea", "title", "iframe", "noembed", "noframes", "xmp"}
 UNSEEN = {"head", "script", "style", "template", "noscript", "iframe", "noembed", "noframes", "title", "datalist", "audio", "video", "canvas", "object", "svg"}
+#: What may stand in a head; any other start tag ends it, as text does.
+IN_HEAD = {"base", "basefont", "bgsound", "link", "meta", "noframes", "noscript", "script", "style", "template", "title"}
 #: Blocks with a blank line around them, and blocks on lines of their own.
 SPACED = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "blockquote", "pre", "ul", "ol", "dl", "table", "figure", "hr"}
 PLAIN = {"html", "body", "div", "article", "section", "header", "footer", "main", "nav", "aside", "address", "form", "fieldset", "li", "dt", "dd",
@@ -69,14 +71,19 @@ def parse(html: str) -> Node:
             if stack[i].name in fences:
                 return
 
+    def write(text: str) -> None:
+        if stack[-1].name == "head" and WHITE.sub("", text):
+            stack.pop()
+        stack[-1].children.append(text)
+
     at = 0
     while at < len(html):
         tag = TAG.search(html, at)
         if not tag:
-            stack[-1].children.append(unescape(html[at:]))
+            write(unescape(html[at:]))
             break
         if tag.start() > at:
-            stack[-1].children.append(unescape(html[at:tag.start()]))
+            write(unescape(html[at:tag.start()]))
         at = tag.end()
         if not tag[2]:
             continue
@@ -86,6 +93,8 @@ def parse(html: str) -> Node:
                 stack[-1].children.append(Node("p", {}, False))
             close({name}, FENCES - {name} if name not in ("tr", "tbody", "thead", "tfoot", "table") else {"table"} - {name})
             continue
+        if stack[-1].name == "head" and name not in IN_HEAD:
+            stack.pop()
         if name in ("html", "body") and len(stack) > 1 and any(node.name == name for node in stack[1:]):
             continue
         if name in IMPLIED_ENDS:
