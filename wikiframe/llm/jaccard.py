@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wikiframe.llm.words import BASE, Block, U, blocks, mix, shingles
@@ -83,11 +83,11 @@ def _candidates(docs: DataFrame, named: DataFrame, text: str) -> DataFrame:
     """Sets that may have a partner, with all their hashes: columns set, n_shingles, hashes."""
     first = _sets(docs, text, [], "part").select("set", F.explode("hashes").alias("hash"))
     left = (
-        named.where("n_shingles > 0").groupBy("set", "n_shingles").agg(F.min("id").alias("id")).join(_alone(first), "set", "left")
+        named.where("n_shingles > 0").groupBy("set", "n_shingles").agg(F.min("row").alias("row")).join(_alone(first), "set", "left")
         .na.fill(0, ["alone"]).where(f"alone <= {_spare('n_shingles')}")
     )
-    chosen = left.select("id", F.col("set").alias("wanted"), "alone")
-    texts = docs.join(chosen, "id").select("id", "wanted", "alone", text)
+    chosen = left.select("row", F.col("set").alias("wanted"), "alone")
+    texts = docs.join(chosen, "row").select("wanted", "alone", text)
     sets = cut_lineage(_sets(texts, text, ["wanted", "alone"], "all").where("set = wanted").drop("wanted"))
     for part in range(1, PARTS):
         # An unsigned remainder, as numpy takes it: 2^64 leaves 1 when divided by 3.
@@ -226,7 +226,7 @@ def _similar(sets: DataFrame, groups: DataFrame) -> DataFrame:
     A group of more than CHUNK shingles is dealt into chunks. Each is compared with itself and
     with the next; chunks further apart are compared only in groups that this leaves in parts.
     """
-    grouped = sets.select("set", "n_shingles", F.transform("hashes", lambda h: h).alias("hashes")).join(groups, "set")
+    grouped = sets.select("set", "n_shingles", F.transform("hashes", lambda h: h).alias("hashes")).join(groups, "set").dropDuplicates(["set"])
     sizes = groups.join(sets.select("set", "n_shingles"), "set").groupBy("group").agg(F.ceil(F.sum("n_shingles") / CHUNK).alias("chunks"), F.sum("n_shingles").alias("all"))
     total = sizes.agg(F.sum("all")).first()[0] or 0
     bins = max(1, total // (CHUNK // 8))
@@ -251,19 +251,42 @@ def _similar(sets: DataFrame, groups: DataFrame) -> DataFrame:
     return found.unionByName(_compare(across(joined.join(parted, "group"), apart)))
 
 
+def _row(text: str, key: str) -> Column:
+    """Names a row by its id and text, as ids can be missing or shared."""
+    return F.xxhash64(F.col(key).cast("long"), F.col(text).cast("string"))
+
+
+def _classes(docs: DataFrame, text: str, key: str) -> tuple[DataFrame, DataFrame]:
+    """Every row as row, id, set and n_shingles; and for each set with shingles its class (component) and first row, that of the smallest id."""
+    docs = docs.select(_row(text, key).alias("row"), F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
+    named = cut_lineage(_sets(docs, "text", ["row", "id"], ""))
+    sets = _candidates(docs, named, "text")
+    found = _components(_similar(sets, _groups(sets)), "a", "b")
+    first = F.min(F.struct(F.col("id").isNull().alias("nameless"), "id", "row")).alias("first")
+    return named, named.where("n_shingles > 0").groupBy("set").agg(first).join(found, "set", "left").withColumn("component", F.coalesce("component", "set"))
+
+
 def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
     """Columns `key`, n_shingles and component_id: the smallest id that links of similarity 0.8 or more lead to.
 
     Words are runs of bytes other than ASCII white space, A to Z in lower case. A text of fewer
     than five words has its whole sequence as the one shingle; without words it has none and is
-    linked with nothing. Rows without an id are left out; equal ids stay separate rows.
+    linked with nothing. Every row stays, also those without an id or with equal ids; component_id
+    is null where no row of the class has an id.
     """
-    docs = docs.where(F.col(key).isNotNull()).select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
-    named = cut_lineage(_sets(docs, "text", ["id"], ""))
-    sets = _candidates(docs, named, "text")
-    found = _components(_similar(sets, _groups(sets)), "a", "b")
-    classes = named.where("n_shingles > 0").groupBy("set").agg(F.min("id").alias("id")).join(found, "set", "left").withColumn("component", F.coalesce("component", "set"))
-    smallest = classes.groupBy("component").agg(F.min("id").alias("component_id"))
+    named, classes = _classes(docs, text, key)
+    smallest = classes.groupBy("component").agg(F.min("first.id").alias("component_id"))
     members = classes.join(smallest, "component").select("set", "component_id")
     return named.join(members, "set", "left").select(
         F.col("id").alias(key), "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("id")).alias("component_id"))
+
+
+def without_copies(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
+    """One row of each class of near-duplicates: that of the smallest id, or any if none has an id.
+
+    Texts without words are nobody's copy; of those only rows equal in id and text become one.
+    """
+    named, classes = _classes(docs, text, key)
+    first = classes.groupBy("component").agg(F.min("first").alias("first")).select(F.col("first.row").alias("__row"))
+    kept = first.unionByName(named.where("n_shingles = 0").select(F.col("row").alias("__row")))
+    return docs.withColumn("__row", _row(text, key)).join(kept, "__row", "left_semi").dropDuplicates(["__row"]).drop("__row")
