@@ -274,8 +274,18 @@ class Encoder:
         """Ids of all texts in a row, and where each text's begin."""
         return self.runs_and_ids(texts)[2:]
 
+    def runs(self, texts: Iterable[str | None]) -> tuple[np.ndarray, np.ndarray]:
+        """The hash of each run between white space, and where each text's begin."""
+        each = [self._prepare(t) for t in texts]
+        hashes, counts = [np.zeros(0, U)], [0]
+        for _, _, part, inner in pieces(np.frombuffer(b"".join(each), np.uint8), np.cumsum([0, *map(len, each)])):
+            block = Block(part, inner, CASED)
+            hashes.append(block.hashes)
+            counts += np.diff(block.offsets).tolist()
+        return np.concatenate(hashes), np.cumsum(counts)
+
     def runs_and_ids(self, texts: Iterable[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Also a number for each run between white space, equal for equal runs of these texts, and where each text's begin."""
+        """What runs() and encode() give, in one pass."""
         each = [self._prepare(t) for t in texts]
         offsets = np.cumsum([0, *map(len, each)])
         data = b"".join(each)
@@ -289,7 +299,7 @@ class Encoder:
             size.append(block.ends[at] - block.starts[at])
             counts += np.diff(block.offsets).tolist()
         if not place:
-            return np.zeros(0, np.int32), np.zeros(1, np.int64), np.zeros(0, np.uint32), np.zeros(1, np.int64)
+            return np.zeros(0, U), np.zeros(1, np.int64), np.zeros(0, np.uint32), np.zeros(1, np.int64)
         some, at, which = np.unique(np.concatenate(hashes), return_index=True, return_inverse=True)
         if len(self.hashes) + len(some) > REMEMBERED:
             self._forget()
@@ -303,10 +313,10 @@ class Encoder:
             self.hashes = np.insert(self.hashes, near[new], some[new])
             self.codes = np.insert(self.codes, near[new], np.arange(known, known + len(new)))
             near = np.searchsorted(self.hashes, some)
-        codes = self.codes[near][which][np.concatenate(place)]
-        ids, ends = _gather(self.ids, self.begin, codes)
+        runs = which[np.concatenate(place)]
+        ids, ends = _gather(self.ids, self.begin, self.codes[near][runs])
         begin = np.cumsum(counts)
-        return codes, begin, ids.astype(np.uint32), ends[begin]
+        return some[runs], begin, ids.astype(np.uint32), ends[begin]
 
     def decode(self, ids: np.ndarray) -> str:
         """Tokens with a space between, word ends and special tokens as they stand in the vocabulary."""
