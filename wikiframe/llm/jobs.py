@@ -1,7 +1,8 @@
 """The corpus jobs over a folder of tables: documents, labels, embeddings and pages.
 
-Each takes a session and the folder. Jobs that need a tokenizer read the file word_bpe_49k.json of
-the folder that TOKENIZER_DIR names, or of `tokenizers`.
+Each takes a session and the folder. Jobs that need a tokenizer read word_bpe_49k.json, and those
+that compare two byte_bpe_50k.json and piece_bpe_32k.model, in the folder that TOKENIZER_DIR names,
+or in `tokenizers`.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wikiframe.llm import bpe, fingerprint, jaccard, language_model, lengths, nearest, packing, quality, render, toxicity
+from wikiframe.llm import alignment, bpe, fingerprint, jaccard, language_model, lengths, lines, nearest, packing, quality, render, toxicity
 
 #: Documents whose id has this remainder modulo 3 never show their labels to a classifier.
 UNSEEN = 1
@@ -22,8 +23,8 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def tokenizer(folder: str | None = None) -> str:
-    return os.path.join(folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+def tokenizer(folder: str | None = None, file: str = "word_bpe_49k.json") -> str:
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], file)
 
 
 def unseen(key: str = "doc_id"):
@@ -90,3 +91,15 @@ def fingerprinted_documents(spark: SparkSession, folder: str) -> DataFrame:
 def token_length_histogram(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """How many documents have each length in tokens, with totals for every context limit."""
     return lengths.token_lengths(table(spark, folder, "documents"), tokenizer(tokenizers))
+
+
+def aligned_tokens(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Where the tokens of a byte-level and of a piece tokenizer end together in every document."""
+    files = [tokenizer(tokenizers, file) for file in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    return alignment.aligned(table(spark, folder, "documents"), *files, keep=["doc_id"])
+
+
+def documents_without_shared_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """What every document loses when lines that five or more share stay in the last of them only."""
+    kept = lines.without_repeated_lines(table(spark, folder, "documents").select("doc_id", "text"))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
