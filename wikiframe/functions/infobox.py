@@ -16,7 +16,7 @@ FACT = T.StructType(
         T.StructField("value", T.StringType()),
     ]
 )
-NAME = "infobox"
+NAME = re.compile(r"\s*infobox", re.IGNORECASE)
 
 
 def closed_pairs(text: str, opening: str, closing: str) -> list[tuple[int, int]]:
@@ -52,7 +52,8 @@ def infobox_parameters(text: str) -> list[tuple[int, str, str, str]]:
     templates = sorted(closed_pairs(text, "{", "}"))
     facts, box = [], 0
     for i, (start, end) in enumerate(templates):
-        if text[start + 2 : start + 40].lstrip()[: len(NAME)].lower() != NAME:
+        named = NAME.match(text, start + 2, end - 2)
+        if not named:
             continue
         body = text[start + 2 : end - 2]
         inner = []
@@ -68,7 +69,7 @@ def infobox_parameters(text: str) -> list[tuple[int, str, str, str]]:
             key, equals, value = body[a + 1 : b].partition("=")
             if equals:
                 values[key.strip()] = value.strip()
-        name = body[: bars[0]].strip()[len(NAME) :].strip()
+        name = text[named.end() : start + 2 + bars[0]].strip()
         facts += [(box, name, k, v) for k, v in values.items() if k and v]
         box += 1
     return facts

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import json
 import unicodedata
+from html.entities import html5
 
 import pandas as pd
 from pyspark.sql import Column
@@ -13,34 +15,10 @@ from pyspark.sql import types as T
 # removes only U+0020, so trimming and blank tests use this class instead.
 CONTROL_OR_SPACE = r"[\x00-\x20]"
 
-# Named HTML entities decoded in paragraph text, anchors and highlights.
-# "&amp;" is decoded last so that "&amp;nbsp;" becomes "&nbsp;", not U+00A0.
-NAMED_ENTITIES = [
-    ("&nbsp;", " "),
-    ("&ndash;", "–"),
-    ("&mdash;", "—"),
-    ("&hellip;", "…"),
-    ("&lsquo;", "‘"),
-    ("&rsquo;", "’"),
-    ("&ldquo;", "“"),
-    ("&rdquo;", "”"),
-    ("&laquo;", "«"),
-    ("&raquo;", "»"),
-    ("&middot;", "·"),
-    ("&times;", "×"),
-    ("&deg;", "°"),
-    ("&copy;", "©"),
-    ("&reg;", "®"),
-    ("&thinsp;", " "),
-    ("&ensp;", " "),
-    ("&emsp;", " "),
-    ("&minus;", "−"),
-    ("&lt;", "<"),
-    ("&gt;", ">"),
-    ("&quot;", '"'),
-    ("&apos;", "'"),
-    ("&amp;", "&"),
-]
+# Named HTML entities with their text, the frequent ones first: they are looked up in this order.
+FREQUENT_ENTITIES = "nbsp amp lt gt quot ndash mdash hellip apos".split()
+NAMED_ENTITIES = {name: html5[name + ";"] for name in FREQUENT_ENTITIES}
+NAMED_ENTITIES |= {name[:-1]: text for name, text in html5.items() if name.endswith(";") and name[:-1] not in NAMED_ENTITIES}
 
 
 def java_trim(c: Column) -> Column:
@@ -53,37 +31,30 @@ def has_visible_char(c: Column) -> Column:
     return c.rlike(r"[^\x00-\x20]")
 
 
-def _decode_numeric(c: Column) -> Column:
-    """Decode &#NNN; and &#xHH; references via a UTF-32 round trip of the code point."""
-    parts = F.split(c, "&#", -1)
-
-    def piece(p: Column) -> Column:
-        dec = F.regexp_extract(p, r"^([0-9]{1,7});", 1)
-        hx = F.regexp_extract(p, r"^[xX]([0-9a-fA-F]{1,6});", 1)
-        hex_cp = F.when(dec != "", F.conv(dec, 10, 16)).when(hx != "", hx)
-        valid = hex_cp.isNotNull() & (F.conv(hex_cp, 16, 10).cast("long").between(1, 0x10FFFF)) & ~(
-            F.conv(hex_cp, 16, 10).cast("long").between(0xD800, 0xDFFF)
-        )
-        ch = F.decode(F.unhex(F.lpad(hex_cp, 8, "0")), "UTF-32")
-        rest = F.regexp_replace(p, r"^(?:[0-9]{1,7}|[xX][0-9a-fA-F]{1,6});", "")
-        return F.when(valid, F.concat(ch, rest)).otherwise(F.concat(F.lit("&#"), p))
-
-    decoded = F.concat(
-        F.get(parts, 0),
-        F.array_join(F.transform(F.slice(parts, 2, F.greatest(F.size(parts) - 1, F.lit(1))), piece), ""),
-    )
-    return F.when(F.instr(c, "&#") > 0, decoded).otherwise(c)
+def _numbered_character(number: Column) -> Column:
+    """The character of a reference such as #233 or #xE9, NULL if there is none."""
+    code = F.when(number.rlike("^#[0-9]{1,7}$"), F.conv(F.substring(number, 2, 7), 10, 16)).when(
+        number.rlike("^#[xX][0-9a-fA-F]{1,6}$"), F.substring(number, 3, 6))
+    value = F.conv(code, 16, 10).cast("long")
+    valid = value.between(1, 0x10FFFF) & ~value.between(0xD800, 0xDFFF)
+    return F.when(valid, F.decode(F.unhex(F.lpad(code, 8, "0")), "UTF-32"))
 
 
 def decode_entities(c: Column) -> Column:
-    """Decode numeric and common named HTML entities ("&amp;" last).
+    """Decode every numeric and named HTML reference once; what is none stays as written.
 
     `c` is referenced more than once: pass a column or lambda variable.
     """
-    out = _decode_numeric(c)
-    for name, char in NAMED_ENTITIES:
-        out = F.replace(out, F.lit(name), F.lit(char))
-    return F.when(F.instr(c, "&") > 0, out).otherwise(c)
+    named = F.from_json(F.lit(json.dumps(NAMED_ENTITIES)), "map<string,string>")
+
+    def piece(p: Column) -> Column:
+        name = F.regexp_extract(p, "^(#?[0-9A-Za-z]{1,31});", 1)
+        found = F.when(name == "", None).when(name.startswith("#"), _numbered_character(name)).otherwise(F.try_element_at(named, name))
+        return F.coalesce(F.concat(found, F.substr(p, F.length(name) + F.lit(2))), F.concat(F.lit("&"), p))
+
+    parts = F.split(c, "&", -1)
+    decoded = F.array_join(F.transform(parts, lambda p, i: F.when(i == 0, p).otherwise(piece(p))), "")
+    return F.when(F.instr(c, "&") > 0, decoded).otherwise(c)
 
 
 def upper_first(c: Column) -> Column:

@@ -15,9 +15,9 @@ Rules, applied in order:
 3. Disambiguation: a disambiguation template, or a title ending with the
    language's disambiguation suffix.
 4. Templates ``{{…}}`` are removed innermost first, up to 8 levels, then
-   tables ``{| … |}``. Nothing is expanded; deeper or unclosed markup stays text.
+   tables ``{| … |}`` of any depth. Nothing is expanded; unclosed markup stays text.
 5. Categories ``[[Category:Name|sort key]]`` are collected and removed, then
-   file links with their captions. ``[[:Category:X]]`` is an ordinary link.
+   file links with their captions, whatever these hold. ``[[:Category:X]]`` is an ordinary link.
 6. External links ``[url label]`` are collected; the label stays in the text.
 7. Highlights: bold and italic spans on one line, as plain text. Then quote
    marks, other HTML tags and heading lines are removed.
@@ -42,6 +42,8 @@ from pyspark.sql import types as T
 
 from ..schema import LINK
 from . import locales
+from .arrays import running
+from .brackets import cut_at
 from .text import CONTROL_OR_SPACE, clean_link_id, decode_entities, has_visible_char, java_trim
 
 # Characters masked inside <nowiki>, and the private-use characters standing in for them.
@@ -49,13 +51,13 @@ NOWIKI_CHARS = "[]{}|'<>=*#:;&~_"
 NOWIKI_MASKS = "".join(chr(0xE000 + i) for i in range(len(NOWIKI_CHARS)))
 
 TEMPLATE_LEVELS = 8
-TABLE_LEVELS = 3
 
 COMMENT = r"(?s)<!--.*?(?:-->|\z)"
 REF_SELF_CLOSING = r"(?i)<ref\b[^>]*/>"
 REF_PAIRED = r"(?is)<ref(?:\s[^>]*)?>.*?</ref\s*>"
 INNERMOST_TEMPLATE = r"\{\{[^{}]*\}\}"
-INNERMOST_TABLE = r"\{\|[^{]*?\|\}"
+# Marks of a table, but not the ends of a template or of a parameter with an empty default.
+TABLE_MARKS = r"(?<!\{)\{\||\|\}(?!\})"
 # [[target]] or [[target|anchor]]; the anchor may hold further '|'.
 LINK_PATTERN = r"\[\[([^\[\]|]*)(?:\|([^\[\]]*))?\]\]"
 EXTERNAL_LINK = r"(?<!\[)\[((?:https?:)?//[^\s\[\]]+)(?:[ \t]+([^\]\n]*))?\]"
@@ -204,11 +206,9 @@ def strip_templates(text: Column, levels: int = TEMPLATE_LEVELS) -> Column:
     return t
 
 
-def strip_tables(text: Column, levels: int = TABLE_LEVELS) -> Column:
-    t = text
-    for _ in range(levels):
-        t = F.regexp_replace(t, INNERMOST_TABLE, "")
-    return t
+def cut_at_tables(text: Column) -> Column:
+    """The text in pieces at its table marks, for brackets.without_closed; whole if it has no table."""
+    return F.when(F.instr(text, "{|") > 0, cut_at(text, TABLE_MARKS)).otherwise(F.array(text))
 
 
 # ---------------------------------------------------------------- stage 5
@@ -222,12 +222,12 @@ def category_pattern(kw: locales.Keywords) -> str:
     )
 
 
-def file_link_pattern(kw: locales.Keywords) -> str:
-    return (
-        r"(?iu)\[\[\s*"
-        + locales.alternation(kw.file)
-        + r"\s*:[^\[\]]*(?:\[\[?[^\[\]]*\]\]?[^\[\]]*)*\]\]"
-    )
+# Stand before the start of a file link, and after the odd bracket of a run; neither occurs in XML text.
+FILE, ODD = "\u0004", "\u0003"
+
+
+def file_link_start(kw: locales.Keywords) -> str:
+    return r"(?iu)\[\[(?=\s*" + locales.alternation(kw.file) + r"\s*:)"
 
 
 CATEGORY_RECORD = T.StructType(
@@ -272,9 +272,28 @@ def categories(text: Column, lang) -> Column:
     return F.filter(recs, lambda r: (r["anchor"] != "") & r["id"].isNotNull())
 
 
-def strip_categories_and_files(text: Column, lang) -> Column:
-    t = F.regexp_replace(text, locales.per_lang_pattern(lang, category_pattern), "")
-    return F.regexp_replace(t, locales.per_lang_pattern(lang, file_link_pattern), "")
+def strip_categories(text: Column, lang) -> Column:
+    return F.regexp_replace(text, locales.per_lang_pattern(lang, category_pattern), "")
+
+
+def mark_files(text: Column, lang) -> Column:
+    """FILE before each start of a file link."""
+    return F.regexp_replace(text, locales.per_lang_pattern(lang, file_link_start), FILE + "$0")
+
+
+def cut_at_links(marked: Column) -> Column:
+    """Marked text in pieces at its link marks, for brackets.without_closed; whole if it has no file link.
+
+    ODD parts the first bracket of an odd run from the pairs after it.
+    """
+    text = marked
+    for bracket in (r"\[", r"\]"):
+        text = F.regexp_replace(text, rf"(?<!{bracket}){bracket}((?:{bracket}{bracket})++)(?!{bracket})", bracket[1] + ODD + "$1")
+    return F.when(F.instr(marked, FILE) > 0, cut_at(text, FILE + r"?\[\[|\]\]")).otherwise(F.array(marked))
+
+
+def unmark_files(text: Column) -> Column:
+    return F.translate(text, FILE + ODD, "")
 
 
 # ---------------------------------------------------------------- stage 6
@@ -378,37 +397,23 @@ def _link_pieces(p: Column) -> Column:
     return F.transform(raw, piece)
 
 
-def _assemble(pieces: Column) -> Column:
-    """struct<text, links> from link pieces, with code-point offsets."""
-    text = F.array_join(
-        F.transform(pieces, lambda x: F.concat(x["gap"], F.coalesce(x["anchor"], F.lit("")))), ""
-    )
-    zero = F.struct(
-        F.lit(0).alias("pos"),
-        F.array().cast(T.ArrayType(LINK)).alias("links"),
-    )
+def link_pieces(paragraph_markup: Column) -> Column:
+    """array<array<struct<gap, anchor, id>>>: each paragraph cut at its links."""
+    return F.transform(paragraph_markup, _link_pieces)
 
-    def step(acc: Column, x: Column) -> Column:
-        start = acc["pos"] + F.length(x["gap"])
-        alen = F.coalesce(F.length(x["anchor"]), F.lit(0))
-        keep = x["anchor"].isNotNull() & (x["anchor"] != "") & x["id"].isNotNull()
-        rec = F.struct(
-            x["anchor"].alias("anchor"),
-            x["id"].alias("id"),
-            start.cast("int").alias("start"),
-            (start + alen).cast("int").alias("end"),
-        )
-        return F.struct(
-            (start + alen).cast("int").alias("pos"),
-            F.when(keep, F.array_append(acc["links"], rec)).otherwise(acc["links"]).alias("links"),
-        )
 
-    links = F.aggregate(pieces, zero, step)["links"]
-    return F.struct(text.alias("text"), links.alias("links"))
+def paragraphs_with_links(pieces: str) -> Column:
+    """array<struct<text, links>> of the non-blank paragraphs of the array column `pieces`.
 
-
-def paragraphs_with_links(paragraph_markup: Column) -> Column:
-    """array<struct<text, links>> of non-blank paragraphs with their link records."""
-    pieces = F.transform(paragraph_markup, _link_pieces)
-    assembled = F.transform(pieces, _assemble)
-    return F.filter(assembled, lambda x: has_visible_char(x["text"]))
+    Links have code-point offsets in the text of their paragraph.
+    """
+    link = LINK.simpleString()
+    text = "array_join(transform(p, x -> concat(x.gap, coalesce(x.anchor, ''))), '')"
+    starts = running("transform(p, x -> length(x.gap) + coalesce(length(x.anchor), 0))")
+    record = (
+        "if(x.anchor != '' AND x.id IS NOT NULL, struct(x.anchor AS anchor, x.id AS id, before + length(x.gap) AS start, "
+        "before + length(x.gap) + length(x.anchor) AS `end`), NULL)")
+    links = f"filter(zip_with(p, {starts}, (x, before) -> {record}), r -> r IS NOT NULL)"
+    # Most paragraphs hold no link: their only piece is the text.
+    whole = f"struct({text} AS text, if(size(p) > 1, {links}, CAST(array() AS array<{link}>)) AS links)"
+    return F.filter(F.expr(f"transform({pieces}, p -> {whole})"), lambda x: has_visible_char(x["text"]))

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import wikitext as W
+from ..functions.brackets import without_closed
 
 # Columns added by parse_wikitext.
 PARSED_COLUMNS = [
@@ -58,16 +59,20 @@ def parse_wikitext(df: DataFrame, text="text", lang="en", title="title") -> Data
             W.uses_disambiguation_template(F.col("_wt1"), lang_c)
             | W.has_disambiguation_suffix(F.coalesce(_col(title), F.lit("")), lang_c)
         ).alias("is_disambiguation"),
-        W.strip_tables(W.strip_templates(F.col("_wt1"))).alias("_wt2"),
+        W.strip_templates(F.col("_wt1")).alias("_wt1t"),
     )
     done = ["redirect", "is_disambiguation"]
+    s2 = s2.select(*keep, *done, W.cut_at_tables(F.col("_wt1t")).alias("_wt1p"))
+    s2 = s2.select(*keep, *done, without_closed("_wt1p", "{|", "|}").alias("_wt2"))
     s3 = s2.select(
         *keep,
         *done,
         W.categories(F.col("_wt2"), lang_c).alias("category_links"),
-        W.strip_categories_and_files(F.col("_wt2"), lang_c).alias("_wt3"),
+        W.mark_files(W.strip_categories(F.col("_wt2"), lang_c), lang_c).alias("_wt2m"),
     )
     done.append("category_links")
+    s3 = s3.select(*keep, *done, W.cut_at_links(F.col("_wt2m")).alias("_wt2p"))
+    s3 = s3.select(*keep, *done, W.unmark_files(without_closed("_wt2p", W.FILE + "[[", "]]", other="[[")).alias("_wt3"))
     s4 = s3.select(
         *keep,
         *done,
@@ -82,7 +87,8 @@ def parse_wikitext(df: DataFrame, text="text", lang="en", title="title") -> Data
         W.split_paragraphs(W.strip_formatting(F.col("_wt4"))).alias("_wt5"),
     )
     done.append("highlights")
-    s6 = s5.select(*keep, *done, W.paragraphs_with_links(F.col("_wt5")).alias("_wt6"))
+    s6 = s5.select(*keep, *done, W.link_pieces(F.col("_wt5")).alias("_wt5p"))
+    s6 = s6.select(*keep, *done, W.paragraphs_with_links("_wt5p").alias("_wt6"))
     return s6.select(
         *keep,
         *done,
