@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from wikiframe.plans import convert as CV
-from wikiframe.sources.dump import page_fields, scan_pages
+from wikiframe.sources import dump
+from wikiframe.sources.dump import first_pages, page_fields, scan_pages, with_positions
 
 # A small made-up export file: header, a page with attributes, an escaped
 # end tag inside text, two revisions, an empty text and a cut-off last page.
@@ -86,6 +87,45 @@ def test_scan_splits_large_files(spark, scratch):
     assert sorted(titles) == sorted(f"P{i}" for i in range(3000))
 
 
+def numbered_dump(folder, name, pages, size=300):
+    page = "  <page><title>{name} {i}</title><ns>0</ns><revision><text>" + "x" * size + "</text></revision></page>"
+    return write(folder, name, "<mediawiki>\n" + "\n".join(page.format(name=name, i=i) for i in range(pages)) + "\n</mediawiki>")
+
+
+@pytest.mark.parametrize("split", ["60000", "100000", "100000000"])
+def test_positions_do_not_depend_on_splits(spark, scratch, split):
+    for name, pages in (("a.xml", 900), ("b.xml", 1), ("c.xml", 400)):
+        numbered_dump(scratch, name, pages)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", split)
+    try:
+        rows = page_fields(with_positions(scan_pages(spark, scratch))).select("file_name", "position", "title").collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert len(rows) == 1301 and all(r.title == f"{r.file_name} {r.position}" for r in rows)
+
+
+@pytest.mark.parametrize("through_driver", [True, False])
+def test_sample_leaves_most_of_a_dump_unread(spark, scratch, monkeypatch, through_driver):
+    if not through_driver:
+        monkeypatch.setattr(dump, "SAMPLE_CHARS", 1000)
+    numbered_dump(scratch, "a b.xml", 20)
+    numbered_dump(scratch, "c.xml", 5000)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "50000")
+    group = f"sample-{through_driver}"
+    spark.sparkContext.setJobGroup(group, group)
+    try:
+        titles = [r.title for r in page_fields(first_pages(spark, scratch, 120)).select("title").collect()]
+        splits = scan_pages(spark, scratch).rdd.getNumPartitions()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert sorted(titles) == sorted([f"a b.xml {i}" for i in range(20)] + [f"c.xml {i}" for i in range(100)])
+    if through_driver:
+        tracker = spark.sparkContext.statusTracker()
+        stages = {s for job in tracker.getJobIdsForGroup(group) for s in tracker.getJobInfo(job).stageIds}
+        assert splits > 30 and sum(tracker.getStageInfo(s).numTasks for s in stages if tracker.getStageInfo(s)) < 15
+
+
 def test_page_fields(spark, scratch):
     rows = {r.title: r for r in page_fields(scan_pages(spark, write(scratch, "d.xml", DUMP))).collect()}
     assert rows["A & B  c"].ns == 0 and rows["A & B  c"].rev_id == 10
@@ -148,4 +188,8 @@ def test_on_error(spark, scratch):
     out2, q = os.path.join(scratch, "drop"), os.path.join(scratch, "quarantine")
     CV.convert_dump(spark, src, out2, on_error="drop", quarantine_path=q)
     assert [r.title for r in CV.read_articles(spark, out2).collect()] == ["Good"]
-    assert sorted(r.reason for r in spark.read.parquet(q).collect()) == ["bad_ns", "malformed_xml", "missing_ns"]
+    found = [(r.file_name, r.position, r.reason) for r in spark.read.parquet(q).orderBy("position").collect()]
+    assert found == [("bad.xml", 0, "malformed_xml"), ("bad.xml", 1, "missing_ns"), ("bad.xml", 2, "bad_ns")]
+    clean = os.path.join(scratch, "clean")
+    CV.convert_dump(spark, write(scratch, "d.xml", DUMP), os.path.join(scratch, "all"), on_error="drop", quarantine_path=clean)
+    assert spark.read.parquet(clean).count() == 0

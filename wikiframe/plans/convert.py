@@ -1,6 +1,6 @@
 """The conversion job: wiki XML dump -> article table partitioned by page type.
 
-scan -> (sample) -> page fields -> (type filter) -> wikitext extraction ->
+(sample or whole) scan -> page fields -> (type filter) -> wikitext extraction ->
 classification -> write. The whole job is one narrow pipeline with no
 shuffle: every task reads one input split and writes its own files.
 
@@ -11,10 +11,9 @@ disambiguation pages, and ["Redirect"] keeps nothing.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.text import wiki_title
@@ -22,7 +21,7 @@ from ..operators.classify import with_page_type
 from ..operators.extract import article_categories, parse_wikitext
 from ..operators.pages import namespace_label
 from ..schema import ARTICLE, ARTICLE_COLUMNS
-from ..sources.dump import page_fields, records_from_chunks, scan_pages
+from ..sources.dump import first_pages, page_fields, records_from_chunks, scan_pages, with_positions
 
 FORMATS = ("parquet", "json")
 ON_ERROR = ("fail", "drop")
@@ -43,17 +42,6 @@ def filter_types(fields: DataFrame, types: Sequence[str] = (), ns: str = "ns") -
     return fields.where(namespace_label(F.col(ns)).isin(list(types)))
 
 
-def sample_records(records: DataFrame, n: int = DEFAULT_SAMPLE) -> DataFrame:
-    """The first n page records in file order (file name, split offset, position).
-
-    A top-n by position: each task keeps its first n records and one task
-    merges them, so nothing else moves.
-    """
-    ordered = records.withColumn("_position", F.monotonically_increasing_id())
-    order = [c for c in ("file_name", "split_start") if c in records.columns] + ["_position"]
-    return ordered.orderBy(*order).limit(n).drop("_position")
-
-
 def fail_on_rejected(fields: DataFrame) -> DataFrame:
     """Make the job fail on the first record that cannot be converted."""
     where = F.coalesce(F.col("file_name"), F.lit("?")) if "file_name" in fields.columns else F.lit("?")
@@ -90,12 +78,16 @@ def articles_from_records(
     types: Sequence[str] = (),
     on_error: str = "fail",
     with_rev_id: bool = False,
+    observed: Observation | None = None,
 ) -> DataFrame:
     """Article rows (schema ARTICLE) from page records with an `xml` column.
 
     With `with_rev_id`, each row also carries the page's highest revision id.
+    `observed` gets the number of `rejected` records once the rows are written.
     """
     fields = page_fields(records)
+    if observed is not None:
+        fields = fields.observe(observed, F.count("reason").alias("rejected"))
     if on_error == "fail":
         fields = fail_on_rejected(fields)
     else:
@@ -106,10 +98,9 @@ def articles_from_records(
 
 
 def rejected_records(records: DataFrame) -> DataFrame:
-    """Page records that cannot be converted, with file, position and reason."""
-    fields = page_fields(records)
-    keep = [c for c in records.columns if c != "xml"]
-    return fields.where(F.col("reason").isNotNull()).select(*keep, "reason", "xml")
+    """Page records that cannot be converted, with file_name, position in the file (from 0) and reason."""
+    fields = page_fields(with_positions(records))
+    return fields.where(F.col("reason").isNotNull()).select("file_name", "position", "reason", "xml")
 
 
 def _hadoop_path(spark: SparkSession, path: str):
@@ -123,30 +114,21 @@ def write_articles(df: DataFrame, output_path: str, output_format: str = "parque
                    options: dict | None = None) -> None:
     """Write the article table partitioned by type; an existing path is an error.
 
-    Files are written to a fresh staging folder next to the output and the
-    folder is renamed into place only when every task has committed, so a
-    failed job leaves no table behind.
+    Spark's commit protocol publishes the files when every task has finished, in the place where
+    they stay; nothing is staged elsewhere and moved. sources.storage names the protocol for object
+    stores, where even its own renames would copy. A failed job leaves no table behind.
     """
     check_options(output_format)
-    spark = df.sparkSession
-    fs, out = _hadoop_path(spark, output_path)
+    fs, out = _hadoop_path(df.sparkSession, output_path)
     if fs.exists(out):
         raise FileExistsError(f"output path already exists: {output_path}")
-    staging = f"{output_path.rstrip('/')}.staging-{uuid.uuid4().hex[:12]}"
-    _, stage = _hadoop_path(spark, staging)
     try:
-        (
-            df.write.options(**(options or {}))
-            .format(output_format)
-            .partitionBy("type")
-            .mode("errorifexists")
-            .save(staging)
-        )
-        if not fs.rename(stage, out):
-            raise OSError(f"could not move {staging} to {output_path}")
-    finally:
-        if fs.exists(stage):
-            fs.delete(stage, True)
+        df.write.options(**(options or {})).format(output_format).partitionBy("type").mode("errorifexists").save(output_path)
+    except Exception:
+        # The aborted job has removed its files; its folder goes too, unless it holds something.
+        if fs.exists(out) and not fs.listStatus(out):
+            fs.delete(out, False)
+        raise
 
 
 def read_articles(spark: SparkSession, path: str, output_format: str = "parquet") -> DataFrame:
@@ -175,19 +157,22 @@ def convert_dump(
     sample: convert only the first `sample` page records (before the filter).
     on_error: 'fail' stops the job on an unreadable page record; 'drop'
       skips such records and, with `quarantine_path`, writes them there
-      with their file, split offset and reason.
+      with their file, position in it and reason. The conversion counts
+      them; only if there are any is the input read again to find them.
     storage_options: reader and writer options, e.g. object-store settings.
     """
     check_options(output_format, on_error)
-    records = scan_pages(spark, input_path, storage_options)
-    if sample is not None:
-        records = sample_records(records, sample)
-    if on_error == "drop" and quarantine_path:
-        rejected_records(records).write.options(**(storage_options or {})).mode("errorifexists").parquet(
-            quarantine_path
-        )
-    articles = articles_from_records(records, lang, types, on_error)
+    if sample is None:
+        records = scan_pages(spark, input_path, storage_options)
+    else:
+        records = first_pages(spark, input_path, sample, storage_options)
+    quarantine = on_error == "drop" and quarantine_path
+    rejected = Observation() if quarantine else None
+    articles = articles_from_records(records, lang, types, on_error, observed=rejected)
     write_articles(articles, output_path, output_format, storage_options)
+    if quarantine:
+        found = rejected_records(records if rejected.get.get("rejected") else records.limit(0))
+        found.write.options(**(storage_options or {})).mode("errorifexists").parquet(quarantine_path)
 
 
 def convert_many(spark: SparkSession, jobs: Sequence[dict], max_parallel: int = 4) -> None:

@@ -14,6 +14,14 @@ from pyspark.sql import SparkSession
 S3A_TIMEOUT_MS = 500000
 S3A_MAX_CONNECTIONS = 100
 
+# Session settings under which S3A output appears in place when a job commits, without a rename, which
+# would copy it. They must be set before the session starts and need Spark's hadoop-cloud module.
+S3A_COMMIT = {
+    "spark.sql.sources.commitProtocolClass": "org.apache.spark.internal.io.cloud.PathOutputCommitProtocol",
+    "spark.sql.parquet.output.committer.class": "org.apache.spark.internal.io.cloud.BindingParquetOutputCommitter",
+    "spark.hadoop.fs.s3a.committer.name": "magic",
+}
+
 
 def configure_object_store(spark: SparkSession, timeout_ms: int | None = S3A_TIMEOUT_MS,
                            max_connections: int | None = S3A_MAX_CONNECTIONS) -> dict[str, str]:
