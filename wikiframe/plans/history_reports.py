@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ..operators import assessments as A
 from ..operators import history as H
 from ..operators import validation as V
+from ..session import work_dir
 from ..sources.tables import read_table
 
 REVISIONS_CUTOFF = "2026-06-01 00:00:00"
@@ -171,8 +172,11 @@ def approx_distinct_editors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return H.approx_distinct_editors(_revisions(spark, tables_dir))
 
 
-def duplicate_page_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return V.duplicate_page_records(read_table(spark, tables_dir, "wiki_pages"))
+def duplicate_page_records(spark: SparkSession, tables_dir: str, clean_path: str | None = None) -> DataFrame:
+    """Problems of the page list; the list without repeated pages is written to clean_path (a new work folder by default)."""
+    pages = read_table(spark, tables_dir, "wiki_pages")
+    V.write_distinct_pages(pages, clean_path or work_dir(spark, "distinct-pages"))
+    return V.duplicate_page_records(pages)
 
 
 DUPLICATE_PAGE_RECORDS_SQL = """
