@@ -17,6 +17,7 @@ from ..functions.text import clean_title_key
 from ..operators import graph as G
 from ..operators.extract import barrier, without_nowiki
 from ..operators.pages import PAGE_KEY, wiki_langs
+from ..operators.related import related_pages
 from ..session import cut_lineage
 from ..sources.tables import read_table
 from .page_reports import links_of, parsed_pages
@@ -147,6 +148,15 @@ def inbound_link_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _inbound(load_graph(spark, tables_dir))
 
 
+def related_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten articles most related to each by the articles that link to both."""
+    g = load_graph(spark, tables_dir)
+    articles = cut_lineage(g.articles().select(*PAGE_KEY))
+    to_articles = g.edges().join(articles.withColumnRenamed("page_id", "dst_page_id"), ["wiki_db", "dst_page_id"], "left_semi")
+    totals = articles.groupBy("wiki_db").agg(F.count("*").alias("pages"))
+    return related_pages(cut_lineage(to_articles.select("wiki_db", "src_page_id", "dst_page_id")), totals)
+
+
 def top_linked_pages(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
     """The k articles with the most distinct linking articles, per wiki."""
     g = load_graph(spark, tables_dir)
