@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 
 from wikiframe.llm.words import BASE, Block, U, blocks, mix
 
-#: Bytes of text in a block, and blocks whose n-grams one task adds up.
-BLOCK_TEXT, BLOCKS_A_SHARD = 8 << 20, 4
+#: Bytes of text in a block. There are as many shards, so that one holds about as many n-grams as a block asks for.
+BLOCK_TEXT = 8 << 20
 #: Share of the bigram estimate in the states of words seen once, and more often than that; the rest goes by the failure arc.
 BIGRAM_SHARE = (0.3, 0.5)
 END = U(0x5851F42D4C957F2D)
@@ -93,7 +93,7 @@ def score(docs: DataFrame, held_out: Column, text: str = "text", key: str = "doc
     source = docs.select(F.col(key).alias("id"), F.coalesce(held_out, F.lit(False)).alias("held_out"), F.col(text).cast("string").alias("text"))
     size = source.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     number = max(1, -(-size // BLOCK_TEXT))
-    shards = max(1, -(-number // BLOCKS_A_SHARD))
+    shards = number
     dealt = source.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(number)))
 
     def ask(table: pa.Table) -> pa.Table:
