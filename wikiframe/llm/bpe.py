@@ -35,7 +35,7 @@ NONE = np.int32((1 << 31) - 1)
 #: Words of more symbols than this are merged one by one.
 WIDE = 64
 #: Runs of text remembered by a worker before it starts anew.
-REMEMBERED = 3_000_000
+REMEMBERED = 1_000_000
 #: Words merged together.
 ROWS = 1 << 14
 #: Characters of text handled at once.
