@@ -121,6 +121,64 @@ def category_ancestors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ancestors(category_edges(parsed))
 
 
+def cyclic_core(edges: DataFrame) -> DataFrame:
+    """The edges left when categories without a parent or without a subcategory are removed again and again.
+
+    Only cycles, and paths from one to another, remain: next to nothing of an ordinary tree.
+    """
+    left = edges.count()
+    while True:
+        parents = edges.select("wiki_db", F.col("parent").alias("category")).distinct()
+        children = edges.select("wiki_db", F.col("category").alias("parent")).distinct()
+        kept = cut_lineage(edges.join(parents, ["wiki_db", "category"], "left_semi").join(children, ["wiki_db", "parent"], "left_semi"))
+        now = kept.count()
+        if now == left:
+            return kept
+        edges, left = kept, now
+
+
+def cycle_groups(edges: DataFrame) -> DataFrame:
+    """(wiki_db, category, group) of the categories on cycles; those that lie on a common one share their first name as group.
+
+    In the core, each category learns the first name that leads up to it. A category that learns its
+    own forms a group with those below it that learnt the same; the search goes on without them.
+    """
+    rest, found = cyclic_core(edges), None
+    while not rest.isEmpty():
+        names = cut_lineage(rest.select("wiki_db", "category").distinct().withColumn("group", F.col("category")))
+        changed = True
+        while changed:
+            told = rest.join(names, ["wiki_db", "category"]).select("wiki_db", F.col("parent").alias("category"), F.col("group").alias("heard"))
+            told = told.groupBy("wiki_db", "category").agg(F.min("heard").alias("heard"))
+            both = cut_lineage(names.join(told, ["wiki_db", "category"], "left"))
+            changed = not both.where("heard < group").isEmpty()
+            names = both.select("wiki_db", "category", F.least("group", "heard").alias("group"))
+        names = cut_lineage(names)
+        above = names.select("wiki_db", F.col("category").alias("parent"), "group")
+        inside = cut_lineage(rest.join(names, ["wiki_db", "category"]).join(above, ["wiki_db", "parent", "group"]))
+        reached = newest = names.where(F.col("category") == F.col("group"))
+        while not newest.isEmpty():
+            up = newest.select("wiki_db", F.col("category").alias("parent"), "group")
+            newest = cut_lineage(
+                inside.join(up, ["wiki_db", "parent", "group"], "left_semi").select("wiki_db", "category", "group").distinct()
+                .join(reached, ["wiki_db", "category"], "left_anti"))
+            reached = reached.unionByName(newest)
+        reached = cut_lineage(reached)
+        found = reached if found is None else found.unionByName(reached)
+        done = reached.select("wiki_db", "category")
+        rest = cyclic_core(rest.join(done, ["wiki_db", "category"], "left_anti").join(done.withColumnRenamed("category", "parent"), ["wiki_db", "parent"], "left_anti"))
+    if found is None:
+        return rest.select("wiki_db", "category", F.col("parent").alias("group"))
+    # A category between two cycles forms a group of its own without being on one.
+    return found.join(edges_within(edges, found).select("wiki_db", "category").distinct(), ["wiki_db", "category"], "left_semi")
+
+
+def edges_within(edges: DataFrame, groups: DataFrame) -> DataFrame:
+    """The edges whose two ends belong to one group."""
+    above = groups.select("wiki_db", F.col("category").alias("parent"), "group")
+    return edges.join(groups, ["wiki_db", "category"]).join(above, ["wiki_db", "parent", "group"]).select("wiki_db", "category", "parent")
+
+
 def tree_depth(categories: DataFrame, edges: DataFrame) -> DataFrame:
     """Longest distance of every category to a root, categories on a common cycle counting as one.
 
@@ -128,13 +186,7 @@ def tree_depth(categories: DataFrame, edges: DataFrame) -> DataFrame:
     keeps a group is its depth. Between groups there are no cycles, so the rounds end.
     """
     key = ["wiki_db", "category"]
-    above = ancestors(edges)
-    back = above.select("wiki_db", F.col("ancestor").alias("category"), F.col("category").alias("ancestor"))
-    groups = (
-        above.join(back, [*key, "ancestor"], "left_semi")
-        .groupBy(*key)
-        .agg(F.min("ancestor").alias("group"))
-    )
+    groups = cycle_groups(edges)
     grouped = cut_lineage(
         categories.unionByName(edges.select(*key))
         .distinct()
@@ -169,9 +221,13 @@ def category_tree_depth(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tree_depth(categories, cut_lineage(category_edges(parsed).where(F.col("category").isNotNull())))
 
 
+def shortest_cycles(edges: DataFrame) -> DataFrame:
+    """wiki_db, category and cycle_length of every category on a cycle; only categories that share one are searched."""
+    paths = ancestors(cut_lineage(edges_within(edges, cycle_groups(edges))))
+    return paths.where(F.col("category") == F.col("ancestor")).select("wiki_db", "category", F.col("depth").alias("cycle_length"))
+
+
 def category_cycles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Categories that are, directly or indirectly, their own parent."""
-    a = category_ancestors(spark, tables_dir)
-    return a.where(F.col("category") == F.col("ancestor")).select(
-        "wiki_db", "category", F.col("depth").alias("cycle_length")
-    )
+    parsed = cut_lineage(parsed_pages(spark, tables_dir, "ns", "title", "category_links"))
+    return shortest_cycles(cut_lineage(category_edges(parsed).where(F.col("category").isNotNull())))
