@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame
 
 from wikiframe.llm.frames import append_columns
 
-TAG = re.compile(r"<(?:!--.*?(?:-->|$)|[!?][^>]*>|(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>)", re.S)
+#: The start of a comment, a declaration, or a tag. A quote opens a value only after "="; one that is never closed is text.
+TAG = re.compile(r"<(?:(!--)|[!?][^>]*>|(/?)([a-zA-Z][^\s/>]*)((?:[^>=]++|=\s*+(?:\"[^\"]*\"|'[^']*')?+)*+)>)")
 ATTRIBUTE = re.compile(r"([^\s=/>\"']+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?")
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse)", re.I)
 WHITE = re.compile(r"[ \t\n\r\f]+")
@@ -76,19 +77,26 @@ def parse(html: str) -> Node:
             stack.pop()
         stack[-1].children.append(text)
 
-    at = 0
+    # No tag ends after the last ">", so none is sought there, however many seem to begin.
+    at, last = 0, html.rfind(">") + 1
     while at < len(html):
-        tag = TAG.search(html, at)
+        tag = TAG.search(html, at, last)
         if not tag:
-            write(unescape(html[at:]))
+            rest = html[at:].partition("<!--")[0]
+            if rest:
+                write(unescape(rest))
             break
         if tag.start() > at:
             write(unescape(html[at:tag.start()]))
         at = tag.end()
-        if not tag[2]:
-            continue
-        name = tag[2].lower()
         if tag[1]:
+            end = html.find("-->", at)
+            at = end + 3 if end >= 0 else len(html)
+            continue
+        if not tag[3]:
+            continue
+        name = tag[3].lower()
+        if tag[2]:
             if name == "p" and not any(node.name == "p" for node in stack):
                 stack[-1].children.append(Node("p", {}, False))
             close({name}, FENCES - {name} if name not in ("tr", "tbody", "thead", "tfoot", "table") else {"table"} - {name})
@@ -101,7 +109,7 @@ def parse(html: str) -> Node:
             close(*IMPLIED_ENDS[name])
         if name in BLOCKS and name not in ("html", "body"):
             close({"p"}, FENCES | {"button", "object"})
-        attributes = {k.lower(): unescape(a or b or c) for k, a, b, c in ATTRIBUTE.findall(tag[3])} if tag[3] else {}
+        attributes = {k.lower(): unescape(a or b or c) for k, a, b, c in ATTRIBUTE.findall(tag[4])} if tag[4] else {}
         hidden = name in UNSEEN or "hidden" in attributes or bool(HIDING_STYLE.search(attributes.get("style", ""))) or name == "input" and attributes.get("type", "").lower() == "hidden"
         if name in NESTING and sum(node.name in NESTING for node in stack) >= MOST_NESTED:
             name = "div"
@@ -111,7 +119,7 @@ def parse(html: str) -> Node:
             end = re.compile(rf"</{name}\b[^>]*>", re.I).search(html, at)
             node.children.append(unescape(html[at:end.start() if end else len(html)]))
             at = end.end() if end else len(html)
-        elif name not in VOID and not tag[3].endswith("/") and len(stack) < MOST_OPEN:
+        elif name not in VOID and not tag[4].endswith("/") and len(stack) < MOST_OPEN:
             stack.append(node)
     return root
 
