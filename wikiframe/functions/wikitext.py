@@ -44,7 +44,7 @@ from ..schema import LINK
 from . import locales
 from .arrays import running
 from .brackets import cut_at
-from .text import CONTROL_OR_SPACE, clean_link_id, decode_entities, has_visible_char, java_trim
+from .text import clean_link_id, decode_entities, has_visible_char, java_trim
 
 # Characters masked inside <nowiki>, and the private-use characters standing in for them.
 NOWIKI_CHARS = "[]{}|'<>=*#:;&~_"
