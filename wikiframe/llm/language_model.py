@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wikiframe.llm.words import BASE, Block, U, blocks, mix
+from wikiframe.llm.words import BASE, Block, U, blocks, distinct, mix
 
 #: Bytes of text in a block. There are as many shards, so that one holds about as many n-grams as a block asks for.
 BLOCK_TEXT = 8 << 20
@@ -119,7 +119,7 @@ def score(docs: DataFrame, held_out: Column, text: str = "text", key: str = "doc
 
     def walk(table: pa.Table, answers: pa.Table) -> pa.Table:
         reading = read(table["text"])
-        keys = np.unique(np.concatenate([reading.words, reading.pairs]))
+        keys = distinct(np.concatenate([reading.words, reading.pairs]))
         answers = answers.sort_by("shard")
         counts = np.concatenate([_unpacked(x) for x in answers["counts"]])
         tokens, kinds = (sum(answers[c].to_pylist()) for c in ("tokens", "kinds"))

@@ -117,6 +117,14 @@ def spaced(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return np.append(np.insert(data, offsets[:-1], 32), np.uint8(32)), offsets + np.arange(len(offsets))
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """Sorted values without repeats. numpy's own function hashes them first, which takes many times as long as to sort them."""
+    values = np.sort(values)
+    new = np.ones(len(values), bool)
+    new[1:] = values[1:] != values[:-1]
+    return values[new]
+
+
 class Lookup:
     """Find 64-bit hashes in a sorted array of distinct ones: one jump by the leading bits, then a step or two."""
 
