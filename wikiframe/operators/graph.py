@@ -259,7 +259,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
             .join(m, ["wiki_db", "u"])
             .select("wiki_db", F.col("v").alias("u"), F.col("m").alias("v"))
         )
-        large = large.select("wiki_db", F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).distinct()
+        # The small star reads this three times; written out, its exchanges are planned once.
+        large = cut_lineage(large.select("wiki_db", F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).distinct())
         # small star: u and its smaller neighbours link to the smallest of them
         oriented = large.select("wiki_db", F.col("v").alias("a"), F.col("u").alias("b"))  # b < a
         ms = oriented.groupBy("wiki_db", "a").agg(F.min("b").alias("m"))
