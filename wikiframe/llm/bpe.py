@@ -272,7 +272,7 @@ class Encoder:
 
     def encode(self, texts: Iterable[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, and where each text's begin."""
-        return self.runs_and_ids(texts)[2:]
+        return self.runs_and_ids(texts)[3:]
 
     def runs(self, texts: Iterable[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """The hash of each run between white space, and where each text's begin."""
@@ -284,8 +284,8 @@ class Encoder:
             counts += np.diff(block.offsets).tolist()
         return np.concatenate(hashes), np.cumsum(counts)
 
-    def runs_and_ids(self, texts: Iterable[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """What runs() and encode() give, in one pass."""
+    def runs_and_ids(self, texts: Iterable[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """What runs() and encode() give, in one pass; the hashes as distinct ones, sorted, and the place of each run's among them."""
         each = [self._prepare(t) for t in texts]
         offsets = np.cumsum([0, *map(len, each)])
         data = b"".join(each)
@@ -299,7 +299,7 @@ class Encoder:
             size.append(block.ends[at] - block.starts[at])
             counts += np.diff(block.offsets).tolist()
         if not place:
-            return np.zeros(0, U), np.zeros(1, np.int64), np.zeros(0, np.uint32), np.zeros(1, np.int64)
+            return np.zeros(0, U), np.zeros(0, np.int64), np.zeros(1, np.int64), np.zeros(0, np.uint32), np.zeros(1, np.int64)
         some, at, which = np.unique(np.concatenate(hashes), return_index=True, return_inverse=True)
         if len(self.hashes) + len(some) > REMEMBERED:
             self._forget()
@@ -316,7 +316,7 @@ class Encoder:
         runs = which[np.concatenate(place)]
         ids, ends = _gather(self.ids, self.begin, self.codes[near][runs])
         begin = np.cumsum(counts)
-        return some[runs], begin, ids.astype(np.uint32), ends[begin]
+        return some, runs, begin, ids.astype(np.uint32), ends[begin]
 
     def decode(self, ids: np.ndarray) -> str:
         """Tokens with a space between, word ends and special tokens as they stand in the vocabulary."""
