@@ -124,6 +124,22 @@ def test_search_equals_the_formula(spark, wiki):
     assert {r.page_id: r.score for r in got} == pytest.approx(want)
 
 
+def test_a_common_word_brings_few_pages_and_loses_none_of_the_best(spark):
+    weights = {("often", p): 0.1 + p * 7919 % 1000 / 5000 for p in range(1000)}
+    weights |= {("half", p): 0.3 + p * 104729 % 500 / 900 for p in range(0, 1000, 2)} | {("rare", p): 2.0 + p / 1000 for p in (3, 4, 500)}
+    index = spark.createDataFrame([("w", t, p, x) for (t, p), x in weights.items()], "wiki_db string, term string, page_id long, weight double")
+    asked = {" ".join(t): t for t in (["often"], ["half", "often"], ["often", "rare"], ["half", "often", "rare"], ["none", "rare"])}
+    queries = spark.createDataFrame([("w", q, t) for q, t in asked.items()], "wiki_db string, query string, terms array<string>")
+    got = {(r.query, r["rank"]): r.page_id for r in S.search(index, queries, 5).collect()}
+    want = {}
+    for q, terms in asked.items():
+        scores = {p: round(sum(weights.get((t, p), 0) for t in terms), 6) for p in range(1000) if any((t, p) in weights for t in terms)}
+        want |= {(q, i): p for i, p in enumerate(sorted(scores, key=lambda p: (-scores[p], p))[:5], 1)}
+    assert got == want
+    wanted = queries.selectExpr("wiki_db", "query", "explode(terms) AS term")
+    assert S.contenders(index, wanted, 5).count() < 600 < wanted.join(index, ["wiki_db", "term"]).count()
+
+
 def test_triples_are_distinct_and_closed(spark, wiki):
     rows = [tuple(r)[1:] for r in K.knowledge_graph(spark, wiki).collect()]
     assert len(rows) == len(set(rows))
