@@ -5,6 +5,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from wikiframe.functions.text import upper_first
 from wikiframe.operators.extract import parse_wikitext
 
 
@@ -161,3 +162,9 @@ def test_parse_invariants(spark, texts):
             for l in links:
                 assert p[l.start:l.end] == l.anchor
                 assert l.anchor and l.id
+
+
+def test_only_the_first_letter_becomes_a_capital(spark):
+    words = ["", "abc", "zeta", "Abc", "`x", "{x", "äb", "Äb", "ßa", "ǆa", "яб", "1a", "_a", "\U00010428b", "\U0001f600a", None]
+    rows = spark.createDataFrame([(w,) for w in words], "w string").select("w", upper_first(F.col("w")).alias("u")).collect()
+    assert [(r.w, r.u) for r in rows] == [(w, w and w[0].upper() + w[1:]) for w in words]
