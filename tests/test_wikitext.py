@@ -5,7 +5,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from wikiframe.functions.text import upper_first
+from wikiframe.functions.text import clean_link_id, has_visible_char, java_trim, upper_first
 from wikiframe.operators.extract import parse_wikitext
 
 
@@ -168,3 +168,18 @@ def test_only_the_first_letter_becomes_a_capital(spark):
     words = ["", "abc", "zeta", "Abc", "`x", "{x", "äb", "Äb", "ßa", "ǆa", "яб", "1a", "_a", "\U00010428b", "\U0001f600a", None]
     rows = spark.createDataFrame([(w,) for w in words], "w string").select("w", upper_first(F.col("w")).alias("u")).collect()
     assert [(r.w, r.u) for r in rows] == [(w, w and w[0].upper() + w[1:]) for w in words]
+
+
+def test_fast_paths_agree_with_the_general_rules(spark):
+    """Strings that need no cleaning skip it; those that do, with and without letters beyond ASCII, are cleaned as written."""
+    targets = {
+        "plain": "Plain", "two words": "Two_words", " lead": "Lead", "trail_": "Trail", "a  b": "A_b", "a _b": "A_b", "a\tb": "A\tb",
+        ": x": "X", " :x": "X", "a#b": "A", "#b": None, "_": None, "": None, "élan vital": "Élan_vital", "a:b": "A:b"}
+    rows = spark.createDataFrame([(k,) for k in targets], "s string").select("s", clean_link_id(F.col("s")).alias("id")).collect()
+    assert {r.s: r.id for r in rows} == targets
+    ends = ["a", " a", "a\n", "\x00a b\x1f", "", " ", "é ", "a\xa0"]
+    rows = spark.createDataFrame([(x,) for x in ends], "s string").select("s", java_trim(F.col("s")).alias("t"), has_visible_char(F.col("s")).alias("v")).collect()
+    controls = "".join(map(chr, range(33)))
+    assert [(r.t, r.v) for r in rows] == [(x.strip(controls), bool(x.strip(controls))) for x in ends]
+    r = parse(spark, "é <NoWiki>[[a]] &amp; ''b''</nowiki> [[c|d]]\n\n<nowiki>{{x}}</nowiki>")
+    assert r.paragraphs == ["é [[a]] &amp; ''b'' d", "{{x}}"] and [(x.id, x.start) for x in r.links[0]] == [("C", 20)]
