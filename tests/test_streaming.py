@@ -7,6 +7,7 @@ import random
 from pyspark.sql import functions as F
 
 from wikiframe.streaming import changes as S
+from wikiframe.streaming.articles import revisions_of
 
 T0 = dt.datetime(2026, 11, 1)
 
@@ -125,3 +126,10 @@ def test_page_table_is_the_same_with_and_without_compaction(spark, scratch):
     job.process(spark.createDataFrame(rows[3::5], S.CHANGE_EVENT), 3)  # retried after its layer was written
     assert sorted(os.listdir(os.path.join(scratch, "layers"))) == ["upto=1", "upto=3"]
     assert sorted(map(str, job.table(spark).collect())) == sorted(map(str, plain.collect()))
+
+
+def test_a_batch_takes_only_the_revisions_of_its_pages(spark):
+    states = spark.createDataFrame(
+        [("w", 1, 10, False), ("w", 2, 20, True), ("w", 3, None, False), ("v", 1, 30, False)], "wiki_db string, page_id long, rev_id long, deleted boolean")
+    revisions = spark.createDataFrame([(w, r, f"{w}{r}") for w in "vw" for r in (10, 20, 30, 40)] + [("w", 10, "w10")], "wiki_db string, rev_id long, text string")
+    assert sorted(r.text for r in revisions_of(states, revisions).collect()) == ["v30", "w10", "w10"]

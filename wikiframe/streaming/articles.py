@@ -12,6 +12,20 @@ from ..sources.storage import path_exists
 from .changes import PageStateJob, page_states
 
 
+#: A batch that touches more pages than this has its revisions found by a shuffle of the revision table.
+BROADCAST_PAGES = 1 << 20
+
+
+def revisions_of(states: DataFrame, revisions: DataFrame) -> DataFrame:
+    """The rows of the revision table that hold the current revision of a page in `states`.
+
+    A batch touches few of all revisions, so its keys go to the revisions, and no other text is shuffled.
+    """
+    wanted = states.where(~F.col("deleted") & F.col("rev_id").isNotNull()).select("wiki_db", "rev_id").distinct()
+    few = wanted.limit(BROADCAST_PAGES + 1).count() <= BROADCAST_PAGES
+    return revisions.join(F.broadcast(wanted), ["wiki_db", "rev_id"], "left_semi") if few else revisions
+
+
 class ArticleTable:
     """Articles by wiki and page, merged batch by batch from change events that arrive once each.
 
@@ -33,7 +47,7 @@ class ArticleTable:
         touched = batch.where(F.col("page_id").isNotNull()).select(*PAGE_KEY).distinct()
         summary = self.pages.summary(spark).join(touched, PAGE_KEY, "left_semi")
         states = page_states(summary).join(summary.select(*PAGE_KEY, "ns"), PAGE_KEY)
-        articles = articles_for_states(states, self.revisions, self.site_wikis)
+        articles = articles_for_states(states, revisions_of(states, self.revisions), self.site_wikis)
         touched.join(articles, PAGE_KEY, "left").write.mode("overwrite").parquet(f"{self.out}/changes/batch_id={batch_id}")
         if (batch_id + 1) % self.compact_every == 0:
             self._merged(spark, batch_id).write.mode("overwrite").parquet(f"{self.out}/base/upto={batch_id}")
