@@ -9,7 +9,7 @@ from ..operators.extract import barrier, parse_wikitext
 from ..operators.history import REV_ID_BUCKET
 from ..operators.pages import PAGE_KEY, distinct_pages, wiki_langs
 from ..operators.sequences import scan
-from ..session import cut_lineage
+from ..session import cut_lineage, spread
 from ..sources.tables import read_table
 
 REVISION = [*PAGE_KEY, "rev_id"]
@@ -18,7 +18,7 @@ REVISION = [*PAGE_KEY, "rev_id"]
 def parsed_revisions(revisions: DataFrame, site_wikis: DataFrame) -> DataFrame:
     """Every revision row with a text, parsed with its wiki's language (repeated rows stay)."""
     texts = revisions.where(F.col("text").isNotNull()).select(*REVISION, "text")
-    texts = texts.join(F.broadcast(wiki_langs(site_wikis)), "wiki_db", "left")
+    texts = spread(texts, *REVISION).join(F.broadcast(wiki_langs(site_wikis)), "wiki_db", "left")
     return parse_wikitext(texts, "text", F.col("lang"), F.lit(""))
 
 
