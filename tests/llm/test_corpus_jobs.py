@@ -16,7 +16,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from wikiframe.llm import bpe, fingerprint, jaccard, jobs, language_model, lengths, nearest, packing, quality, render, toxicity
+from wikiframe.llm import bpe, fingerprint, jaccard, jobs, language_model, lengths, nearest, packing, quality, render, toxicity, words
 
 #: Made-up texts with what documents seldom hold: none at all, blanks, special tokens, other scripts, one endless word.
 ODD = [None, "", "  \n ", "a", "<|endoftext|>Hi <|startoftext|>", "ΑΣ ΣΑΣ it's we'RE", "x" * 3000 + "é" * 50, "½ ²³ 漢字 🎉🎉 \x1c b", "no break　space", "one two three four"]
@@ -322,3 +322,17 @@ def test_pipeline_stages(spark):
         ids = left
     packed = STAGES[-1][1](spark, docs, folder)
     assert {r.doc_id for r in packed.select("doc_id").collect()} == ids
+
+
+def test_bags_of_features_are_packed_without_loss():
+    """Made-up text with a word that stands more often than one packed entry can count."""
+    text = "abc " * (quality.MOST_TIMES * 2 + 5) + "other words"
+    (bag,) = quality._bags(pa.array([text]))
+    assert bag.dtype.itemsize == 4
+    slots, shares = quality._shares(bag)
+    own = np.concatenate([found for found, _ in quality._features(*next(words.blocks(pa.array([text])))[2:])])
+    expected, times = np.unique(own, return_counts=True)
+    assert times.max() > 2 * quality.MOST_TIMES
+    np.testing.assert_array_equal(slots, expected)
+    np.testing.assert_array_equal(shares, (times / len(own)).astype(np.float32))
+    assert len(next(quality._bags(pa.array([" "])))) == 0
