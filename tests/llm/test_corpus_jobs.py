@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import math
 import os
+import pickle
 import random
 import re
 import zlib
@@ -209,6 +210,20 @@ def test_packing_finds_related_documents_in_the_whole_table(spark, monkeypatch):
     assert np.mean(pairs) > 0.3
 
 
+def test_every_document_is_compared_with_every_guide():
+    """Guides lie in several blocks; each document fits those of its own subject, whichever block they are in."""
+    rng = np.random.default_rng(5)
+    subjects = rng.integers(1, 1 << 62, (60, 20)).astype(np.uint64)
+    texts = [np.concatenate([rng.choice(subjects[i % 60], 12, replace=False), rng.integers(1, 1 << 62, 12).astype(np.uint64)]) for i in range(600)]
+    terms, begin = np.concatenate(texts), np.arange(601) * 24
+    blocks = [packing.Index(terms[a * 24:(a + 20) * 24], begin[:21], packing.Corpus(600, 24, *np.unique(terms, return_counts=True), 1)) for a in (0, 20, 40)]
+    near = packing.best_guides(terms, begin, [(pickle.loads(pickle.dumps(b)), np.arange(1, 21)) for b in blocks])
+    assert ((near >> 31) - 1 == np.arange(600) % 60).all()
+    scores = np.concatenate([b.scores_for(terms, begin) for b in blocks], axis=1)
+    second = np.sort(scores, axis=1)[:, -2]
+    assert all(scores[i, (n & (1 << 31) - 1) - 1] == s if s > 0 else n & (1 << 31) - 1 == 0 for i, (n, s) in enumerate(zip(near, second)))
+
+
 def test_index_scores_equal_the_formula():
     """Common terms have rows of weights, rare ones lists; both give BM25."""
     rng = np.random.default_rng(3)
