@@ -71,3 +71,16 @@ def test_postings_hold_every_link(monkeypatch):
         values = [alignment.pa.array(np.array(weight) * (a.to_numpy() * 10 + b.to_numpy())), alignment.pa.array(weight)]
         alignment._add(alignment.pa.RecordBatch.from_arrays([a, packed, members, *values], names=["block", "packed", "members", "best", "total"]), sums)
     assert (sums[0] == np.bincount(doc, pair, 300)).all() and (sums[1] == np.bincount(doc, minlength=300)).all()
+
+
+def test_each_word_is_given_to_the_tokenizers_once():
+    """Ids put together from those of single words are those of the whole text, whatever stands between words."""
+    tools = alignment.Tokenizers(*[jobs.tokenizer(file=file) for file in FILES])
+    parts = ["a", " ", "  ", "\n", "▁", "'s", "1", ".", "é", "漢", "\x1c", "\xa0", "　", "́", "\x00", "<s>", "<|endoftext|>", "the", " a", "\r\n"]
+    texts = ["".join(random.Random(i).choices(parts, k=1 + i % 30)) for i in range(600)]
+    whole = [x.ids for x in tools.a.encode_batch([" " + t for t in texts], add_special_tokens=False)], tools.b.encode(texts)
+    for (ids, text), expected in zip(tools.encode(texts), whole):
+        assert [ids[text == i].tolist() for i in range(len(texts))] == expected
+    met = len(tools.codes)
+    tools.encode(["one two one", "two  three one two"])
+    assert len(tools.codes) - met == len({"one", "two", "two  three"})
