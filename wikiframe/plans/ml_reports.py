@@ -6,6 +6,9 @@ Spark ML pipelines trained on the executors.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
@@ -119,6 +122,8 @@ def load_quality_model(path: str) -> PipelineModel:
 # ---------------------------------------------------------------- topics
 
 TOPIC_WORD = r"[\p{L}\p{M}\p{N}]{3,}"
+#: Wikis whose topics are fitted at the same time.
+FITTED_TOGETHER = 4
 
 
 def topic_clusters(spark: SparkSession, tables_dir: str, max_topics: int = 8) -> DataFrame:
@@ -141,25 +146,27 @@ def topic_clusters(spark: SparkSession, tables_dir: str, max_topics: int = 8) ->
             "targets"
         ),
     ).select(*PAGE_KEY, F.concat("words", "targets").alias("tokens"))
-    tokens = cut_lineage(words)
-    wikis = [r.wiki_db for r in tokens.select("wiki_db").distinct().orderBy("wiki_db").collect()]
-    out = None
-    for wiki in wikis:
-        docs = tokens.where(F.col("wiki_db") == wiki)
-        n = docs.count()
-        k = max(1, min(max_topics, n // 4))
+    # Words are hashed once: fitting goes through the articles many times.
+    hashed = HashingTF(inputCol="tokens", outputCol="tf", numFeatures=1 << 16).transform(words)
+    counted = cut_lineage(hashed.select(*PAGE_KEY, "tf"))
+    sizes = counted.groupBy("wiki_db").count().orderBy("wiki_db").collect()
+
+    def clustered(wiki: str, articles: int) -> DataFrame:
+        docs = counted.where(F.col("wiki_db") == wiki)
+        k = max(1, min(max_topics, articles // 4))
+        if k == 1:
+            return docs.select(*PAGE_KEY, F.lit(0).alias("topic"))
         stages = [
-            HashingTF(inputCol="tokens", outputCol="tf", numFeatures=1 << 16),
             IDF(inputCol="tf", outputCol="tfidf"),
             Normalizer(inputCol="tfidf", outputCol="features"),
+            KMeans(k=k, seed=11, featuresCol="features", predictionCol="topic"),
         ]
-        if k > 1:
-            stages.append(KMeans(k=k, seed=11, featuresCol="features", predictionCol="topic"))
-        model = Pipeline(stages=stages).fit(docs)
-        res = model.transform(docs)
-        res = res.select(*PAGE_KEY, (F.col("topic") if k > 1 else F.lit(0)).cast("int").alias("topic"))
-        out = res if out is None else out.unionByName(res)
-    return out
+        return Pipeline(stages=stages).fit(docs).transform(docs).select(*PAGE_KEY, F.col("topic").cast("int").alias("topic"))
+
+    # The rounds of one wiki's clustering are short jobs that leave cores idle, so several wikis are fitted at a time.
+    with ThreadPoolExecutor(FITTED_TOGETHER) as pool:
+        parts = list(pool.map(lambda r: clustered(r["wiki_db"], r["count"]), sizes))
+    return reduce(DataFrame.unionByName, parts) if parts else counted.select(*PAGE_KEY, F.lit(0).alias("topic"))
 
 
 # ---------------------------------------------------------------- category suggestions
